@@ -31,7 +31,12 @@ def oracle(name: str) -> str:
     body = []
     for line in text.splitlines():
         if line.startswith("-- with:"):
-            prefix += _read(line.split(":", 1)[1].strip()) + "\n"
+            shared = _read(line.split(":", 1)[1].strip()).strip()
+            if prefix:
+                # a second shared prefix continues the first WITH list
+                lines = [x for x in shared.splitlines() if not x.startswith("--")]
+                shared = "\n".join(lines).replace("WITH", ",", 1)
+            prefix += shared + "\n"
         else:
             body.append(line)
     return prefix + "\n".join(body)
