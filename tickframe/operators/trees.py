@@ -56,13 +56,11 @@ class Ensemble:
         self.default_left = np.array([bool(x) if x is not None and not pd.isna(x) else False for x in dl])
         self.leaf_value = pd.to_numeric(nodes["leaf_value"], errors="coerce").to_numpy(dtype=float)
         has_feat = feat.notna().to_numpy()
-        self.is_split = (
-            has_feat
-            & ~np.isnan(self.thr)
-            & dl.notna().to_numpy()
-            & nodes["left_id"].notna().to_numpy()
-            & nodes["right_id"].notna().to_numpy()
-        )
+        # A node with a feature is walked as a split. A missing child breaks
+        # only the walks that go that way; a missing default side counts as
+        # right, and a missing threshold sends present values right, as SQL
+        # comparisons with NULL would.
+        self.is_split = has_feat
         self.is_leaf = ~has_feat & ~np.isnan(self.leaf_value)
         self.roots = np.array([lookup.get((int(t), 0), -1) for t in self.trees], dtype=np.int64)
         counts = np.bincount(np.searchsorted(self.trees, tree), minlength=len(self.trees))
@@ -190,7 +188,7 @@ def score_rows(
 
     def score_group(row_pdf: pd.DataFrame, node_pdf: pd.DataFrame) -> pd.DataFrame:
         if len(row_pdf) == 0 or len(node_pdf) == 0:
-            return pd.DataFrame({n: [] for n in names})
+            return pd.DataFrame(columns=names)
         scored = score_frame(row_pdf.drop(columns=["_salt"]), ensembles_by_kind(node_pdf))
         for col in ("p_up", "predicted_close"):
             scored[col] = scored[col].where(np.isfinite(scored[col]), None)

@@ -55,6 +55,16 @@ def current_model_nodes(current: DataFrame, model_nodes: DataFrame, kind: str) -
     return nodes.join(models, "model_id")
 
 
+def nodes_of_current(current: DataFrame, model_nodes: DataFrame, kinds=("direction", "close")) -> DataFrame:
+    """Nodes of the current models of the given kinds with symbol, kind and
+    base score attached; exact copies of node rows removed."""
+    models = current.where(F.col("kind").isin(list(kinds))).select(
+        "symbol", "kind", "model_id", "base_score"
+    )
+    nodes = model_nodes.select(*NODE_COLS).dropDuplicates(["model_id", "tree_id", "node_id"])
+    return nodes.join(models, "model_id")
+
+
 def symbols_with_kind(fitted_models: DataFrame, kind: str) -> DataFrame:
     """Distinct symbols having at least one stored model of ``kind``."""
     return fitted_models.where(F.col("kind") == kind).select("symbol").distinct()
