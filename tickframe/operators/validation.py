@@ -18,29 +18,32 @@ def _problem(df: DataFrame, name: str, count_col: str = "count") -> DataFrame:
     return df.select("model_id", F.lit(name).alias("problem"), F.col(count_col).cast("long").alias("count"))
 
 
-def _unreachable_in_tree(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Nodes of one tree not reachable from node 0 by following children."""
-    ids = set(pdf["node_id"].astype(int).tolist())
-    children = {}
-    for n, l, r in zip(pdf["node_id"], pdf["left_id"], pdf["right_id"]):
-        children[int(n)] = [int(c) for c in (l, r) if c is not None and not pd.isna(c)]
-    seen = set()
-    stack = [0] if 0 in ids else []
-    while stack:
-        n = stack.pop()
-        if n in seen:
-            continue
-        seen.add(n)
-        stack.extend(c for c in children.get(n, []) if c in ids and c not in seen)
-    return pd.DataFrame(
-        {"model_id": [int(pdf["model_id"].iloc[0])], "unreachable": [len(ids - seen)]}
-    )
+def _unreachable_in_model(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Nodes of one model's trees not reachable from node 0 of their tree by
+    following children."""
+    total = 0
+    for _, tree in pdf.groupby("tree_id"):
+        ids = set(tree["node_id"].astype(int).tolist())
+        children = {}
+        for n, left, right in zip(tree["node_id"], tree["left_id"], tree["right_id"]):
+            children[int(n)] = [int(c) for c in (left, right) if c is not None and not pd.isna(c)]
+        seen = set()
+        stack = [0] if 0 in ids else []
+        while stack:
+            n = stack.pop()
+            if n in seen:
+                continue
+            seen.add(n)
+            stack.extend(c for c in children.get(n, []) if c in ids and c not in seen)
+        total += len(ids - seen)
+    return pd.DataFrame({"model_id": [int(pdf["model_id"].iloc[0])], "unreachable": [total]})
 
 
 def validate_models(fitted_models: DataFrame, model_nodes: DataFrame) -> DataFrame:
     """One row per (model_id, problem) found, with the number of offending
-    trees or nodes. Reachability walks each tree inside one grouped task;
-    a tree is small, every other check is a join or an aggregate."""
+    trees or nodes. Reachability walks each model's trees inside one grouped
+    task (a model is a few thousand nodes); every other check is a join or an
+    aggregate."""
     nodes = dedupe_nodes(model_nodes)
     models = fitted_models.select("model_id", "n_trees", "features")
 
@@ -97,11 +100,10 @@ def validate_models(fitted_models: DataFrame, model_nodes: DataFrame) -> DataFra
 
     unreachable = (
         nodes.select("model_id", "tree_id", "node_id", "left_id", "right_id")
-        .groupBy("model_id", "tree_id")
-        .applyInPandas(_unreachable_in_tree, "model_id long, unreachable long")
         .groupBy("model_id")
-        .agg(F.sum("unreachable").alias("count"))
-        .where("count > 0")
+        .applyInPandas(_unreachable_in_model, "model_id long, unreachable long")
+        .where("unreachable > 0")
+        .withColumnRenamed("unreachable", "count")
     )
 
     no_model = (
