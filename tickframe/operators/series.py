@@ -55,7 +55,7 @@ def _rolling_mean(x: Column, w: Window, n: int) -> Column:
     return F.when(F.count(x).over(frame) == n, finite(F.avg(x).over(frame)))
 
 
-def bar_features(bars: DataFrame) -> DataFrame:
+def bar_features(bars: DataFrame, chunk_rows: int = None) -> DataFrame:
     """Every bar of every series with ``seq``, its values made finite-or-NULL,
     the nine features, ``next_close``, ``target`` and ``complete``.
 
@@ -68,7 +68,15 @@ def bar_features(bars: DataFrame) -> DataFrame:
 
     Undefined or non-finite results are NULL. ``complete`` marks rows with
     all nine features, the rows models are trained on and score.
+
+    With ``chunk_rows`` the same result is computed per chunk of that many
+    rows (see :mod:`tickframe.operators.long_series`), for series too long
+    for one task.
     """
+    if chunk_rows:
+        from tickframe.operators.long_series import bar_features_chunked
+
+        return bar_features_chunked(bars, chunk_rows)
     w = series_window()
     carried = w.rowsBetween(Window.unboundedPreceding, 0)
     df = bars.select(
@@ -138,10 +146,10 @@ FEATURE_OUTPUT = (
 )
 
 
-def engineer_features(bars: DataFrame) -> DataFrame:
+def engineer_features(bars: DataFrame, chunk_rows: int = None) -> DataFrame:
     """Complete feature rows of every series: bar values (missing as NULL),
     the nine features and the next-bar direction label."""
-    df = bar_features(bars).where("complete")
+    df = bar_features(bars, chunk_rows).where("complete")
     return df.select(
         "symbol",
         "seq",

@@ -6,12 +6,14 @@ returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import FEATURES
 from tickframe.operators import dataset, quality, series
-from tickframe.sources import read_table
+from tickframe.sources import read_table, table_path
 
 BAR_READ_COLS = (
     "file_name",
@@ -32,14 +34,49 @@ def stored_bars(spark: SparkSession, root: str) -> DataFrame:
     return series.normalize_bars(read_table(spark, root, "price_bars").select(*BAR_READ_COLS))
 
 
+# A symbol with more stored rows than this is processed in chunks of this
+# many rows instead of one window task per symbol.
+LONG_SERIES_ROWS = 2_000_000
+
+
+_LONGEST = {}
+
+
+def _input_stamp(root: str) -> tuple:
+    path = table_path(root, "price_bars")
+    try:
+        st = os.stat(path)
+        return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
+    except OSError:
+        return (path,)
+
+
+def series_chunking(spark: SparkSession, root: str, limit: int = LONG_SERIES_ROWS):
+    """The chunk size to use for the stored bars: None when every symbol's
+    series fits one task, else ``limit``. The check is one small grouped
+    aggregate (rows per symbol, partially aggregated), done once per input."""
+    key = (id(spark), _input_stamp(root))
+    if key not in _LONGEST:
+        _LONGEST[key] = (
+            stored_bars(spark, root).groupBy("symbol").count().agg(F.max("count")).first()[0] or 0
+        )
+    return limit if _LONGEST[key] > limit else None
+
+
 def features_of(spark: SparkSession, root: str) -> DataFrame:
     """engineer_features with the internal order columns kept."""
-    return series.engineer_features(stored_bars(spark, root))
+    return series.engineer_features(stored_bars(spark, root), series_chunking(spark, root))
 
 
 def bar_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's bars in series order, numbered by ``seq``."""
-    df = series.sequence_bars(stored_bars(spark, root))
+    bars = stored_bars(spark, root)
+    if series_chunking(spark, root):
+        from tickframe.operators.long_series import sequence_by_day
+
+        df = sequence_by_day(bars)
+    else:
+        df = series.sequence_bars(bars)
     return df.select(
         "symbol",
         "seq",
@@ -55,7 +92,7 @@ def bar_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_rows(spark: SparkSession, root: str) -> DataFrame:
-    return series.bar_features(stored_bars(spark, root))
+    return series.bar_features(stored_bars(spark, root), series_chunking(spark, root))
 
 
 def bar_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -97,15 +134,12 @@ def engineer_features(spark: SparkSession, root: str) -> DataFrame:
 
 def next_close_labels(spark: SparkSession, root: str) -> DataFrame:
     """Regression label: the close of the next complete row."""
-    return dataset.with_next_close(features_of(spark, root)).select(
-        "symbol", "seq", "bar_date", "close", "y_reg"
-    )
+    return training_frame_of(spark, root).select("symbol", "seq", "bar_date", "close", "y_reg")
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     """First 70 percent of each symbol's labelled rows train, the rest test."""
-    labelled = dataset.with_next_close(features_of(spark, root))
-    return dataset.with_split(labelled).select("symbol", "seq", "bar_date", "position", "is_train")
+    return training_frame_of(spark, root).select("symbol", "seq", "bar_date", "position", "is_train")
 
 
 def kept_features(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +149,9 @@ def kept_features(spark: SparkSession, root: str) -> DataFrame:
 
 def training_frame_of(spark: SparkSession, root: str) -> DataFrame:
     """Training frame with the internal order columns kept."""
-    return dataset.training_frame(features_of(spark, root))
+    chunk = series_chunking(spark, root)
+    bars = stored_bars(spark, root)
+    return dataset.training_frame(series.engineer_features(bars, chunk), chunk)
 
 
 def training_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -159,7 +159,7 @@ def score_holdout_rows(spark: SparkSession, root: str) -> DataFrame:
 def last_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: the last bar (greatest seq) and the last complete feature
     row, both from one pass over the windowed series."""
-    allrows = series.bar_features(bars.stored_bars(spark, root))
+    allrows = series.bar_features(bars.stored_bars(spark, root), bars.series_chunking(spark, root))
     last_bar = F.max(F.struct("seq", F.col("close_v").alias("close"), "volume")).alias("lb")
     last_feat = F.max(
         F.when(F.col("complete"), F.struct("seq", "bar_date", *FEATURES))
