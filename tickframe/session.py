@@ -31,22 +31,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     return spark
 
 
+_LOCAL_FOLDERS = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
     Only when the session leaves it unset (local runs and tests) is a fresh
-    folder made under the system temporary directory and registered.
+    folder made under the system temporary directory, once per context, and
+    registered as the context's checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured
-    made = tempfile.mkdtemp(prefix="tickframe-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", made)
-    spark.sparkContext.setCheckpointDir(made)
-    return made
+    key = id(sc)
+    if key not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[key] = tempfile.mkdtemp(prefix="tickframe-ckpt-")
+        sc.setCheckpointDir(_LOCAL_FOLDERS[key])
+    return _LOCAL_FOLDERS[key]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
