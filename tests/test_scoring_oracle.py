@@ -22,3 +22,15 @@ def test_matches_oracle(spark, request, name, scale):
     got = getattr(scoring, name)(spark, root)
     expected = duck(root, oracle(name))
     assert_same(got, expected, CASES[name])
+
+
+def test_holdout_rows_are_numbered_in_date_order(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = scoring.score_holdout_rows(spark, sf001)
+    w = Window.partitionBy("symbol").orderBy("pred_date", "row_no")
+    assert df.withColumn("rn", F.row_number().over(w)).where("rn != row_no").count() == 0
+    stats = df.groupBy("symbol").agg(F.min("row_no").alias("lo"), F.max("row_no").alias("hi"), F.count("*").alias("n"))
+    assert stats.where("lo != 1 OR hi != n").count() == 0
+    assert df.where(F.col("pred") != F.when(F.col("p_up") > 0.5, 1).otherwise(0)).count() == 0

@@ -3,7 +3,7 @@ held-out rows, and the next synthetic bar."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import FEATURES
@@ -123,17 +123,25 @@ PREDICTION_LAYOUT = (
 )
 
 
+def test_row_numbers(tf: DataFrame) -> DataFrame:
+    """Test rows of a training frame with ``row_no``, their 1-based order by
+    seq: test rows are the labelled rows after the train cut, so the number
+    is the position minus the symbol's train rows (no ordered window)."""
+    n_train = tf.groupBy("symbol").agg(F.sum(F.col("is_train").cast("long")).alias("_n_train"))
+    test = tf.where(~F.col("is_train")).join(n_train, "symbol")
+    return test.withColumn("row_no", (F.col("position") - F.col("_n_train")).cast("int")).drop("_n_train")
+
+
 def holdout_layout(scored_test_rows: DataFrame, direction_features: DataFrame) -> DataFrame:
     """Scored test rows in the stored predictions layout: features the
-    direction model does not list are NULL; row_no numbers rows by seq."""
+    direction model does not list are NULL; ``row_no`` comes with the rows."""
     df = scored_test_rows.join(direction_features, "symbol")
-    w = Window.partitionBy("symbol").orderBy("seq")
     masked = [
         F.when(F.array_contains("_model_features", F.lit(f)), F.col(f)).alias(f) for f in FEATURES
     ]
     return df.select(
         "symbol",
-        F.row_number().over(w).alias("row_no"),
+        "row_no",
         F.col("bar_date").alias("pred_date"),
         *masked,
         "p_up",
@@ -147,8 +155,8 @@ def holdout_layout(scored_test_rows: DataFrame, direction_features: DataFrame) -
 def score_holdout_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's held-out test rows scored with the current models, in
     the stored predictions layout."""
-    tf = bars.training_frame_of(spark, root).where(~F.col("is_train"))
-    tf = tf.select("symbol", "seq", "bar_date", *FEATURES, "target", "y_reg")
+    tf = test_row_numbers(bars.training_frame_of(spark, root))
+    tf = tf.select("symbol", "seq", "row_no", "bar_date", *FEATURES, "target", "y_reg")
     scored = trees.score_rows(tf, model_nodes(spark, root), ["seq"]).where("has_direction")
     features = stored.direction_models(spark, root).select(
         "symbol", F.col("features").alias("_model_features")
