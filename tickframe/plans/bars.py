@@ -200,7 +200,7 @@ def symbol_history(spark: SparkSession, root: str, symbol: str = "^QMX") -> Data
     return quality.symbol_history(read_table(spark, root, "price_bars"), symbol)
 
 
-def symbol_history_status(spark: SparkSession, root: str, symbol: str) -> DataFrame:
+def symbol_history_status(spark: SparkSession, root: str, symbol: str = "^QMX") -> DataFrame:
     """One row reporting whether ``symbol`` has stored bars, and how many;
     a missing symbol is reported here instead of failing the job."""
     rows = symbol_history(spark, root, symbol).agg(F.count(F.lit(1)).alias("rows"))
