@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe import FEATURES
+from tickframe.operators.parallel import spread
 
 FEATURE_INDEX = {f: i for i, f in enumerate(FEATURES)}
 MAX_GROUP_ROWS = 200_000
@@ -195,7 +196,8 @@ def score_rows(
         return scored[names]
 
     return (
-        r.groupBy("symbol", "_salt")
-        .cogroup(m.groupBy("symbol", "_salt"))
+        spread(r, "symbol", "_salt")
+        .groupBy("symbol", "_salt")
+        .cogroup(spread(m, "symbol", "_salt").groupBy("symbol", "_salt"))
         .applyInPandas(score_group, schema=out_schema)
     )
