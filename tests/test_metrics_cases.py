@@ -82,3 +82,15 @@ def test_one_class_gives_half(spark):
     assert metrics.auc_by_key(df, "symbol", "p_up", "target").collect()[0].auc == 0.5
     out = metrics.holdout_metrics(df.withColumn("pred", F.lit(1))).collect()[0]
     assert out.acc == 0.5 and out.auc == 0.5
+
+
+def test_rank_by_score_matches_a_sort(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(f"S{i:04d}", None if i % 17 == 0 else round(rng.random(), 2)) for i in range(500)]
+    rows += [("zz", 1.0), ("aa", 0.0), ("mid", 0.5)]
+    df = spark.createDataFrame(rows, "symbol string, p_up double")
+    got = {r.symbol: r.rank for r in metrics.rank_by_score(df).collect()}
+    order = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert got == {sym: i + 1 for i, (sym, _) in enumerate(order)}
