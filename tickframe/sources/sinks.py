@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_by_symbol(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> None:
+def write_by_symbol(
+    df: DataFrame, path: str, fmt: str = "parquet", header: bool = True, replace_all: bool = False
+) -> None:
     """One folder per symbol (``symbol=<S>``), one file per symbol folder.
 
     Rows are hash-partitioned by symbol first so each symbol is written by
-    one task; reruns overwrite only the symbols present in ``df``.
+    one task. By default reruns overwrite only the symbols present in
+    ``df``; with ``replace_all`` the whole table is replaced.
     """
     writer = (
         df.repartition("symbol")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy("symbol")
     )
     if fmt == "csv":
@@ -39,6 +42,6 @@ def write_single_csv(df: DataFrame, path: str, order_by) -> None:
     df.orderBy(*order_by).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
-def write_json_by_symbol(df: DataFrame, path: str) -> None:
+def write_json_by_symbol(df: DataFrame, path: str, replace_all: bool = False) -> None:
     """Explanations and other nested results as JSON lines per symbol."""
-    write_by_symbol(df, path, fmt="json")
+    write_by_symbol(df, path, fmt="json", replace_all=replace_all)
