@@ -19,3 +19,11 @@ def test_training_frame_reuses_the_feature_shuffle(spark, sf001):
     plan = _plan(bars.training_frame(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Sort [") == 1
+
+
+def test_scoring_uses_a_batched_cogroup(spark, sf001):
+    from tickframe.plans import scoring
+
+    plan = _plan(scoring.score_direction(spark, sf001))
+    assert "FlatMapCoGroupsInPandas" in plan
+    assert "BatchEvalPython" not in plan
