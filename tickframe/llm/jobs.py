@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import chat_views, nearest, packing, personal_data, token_codes, url_filter
+from tickframe.llm import chat_views, language, nearest, ngram_join, packing, personal_data, token_codes, toxicity, url_filter
 from tickframe.llm.storage import new_folder
 from tickframe.llm.tokens import read_definition
 
@@ -73,3 +73,36 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def languages_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document by its text. A quarter of the documents
+    is held out from learning, to measure accuracy on."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 4, 2))
+    model = language.fit(docs.where(~F.col("held_out")))
+    return language.predict(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.Model:
+    """Fitted on the labels of four fifths of the documents."""
+    labels = _table(spark, root, "labels").where(~language.held_out(F.col("doc_id"), 5, 0))
+    return toxicity.fit(docs, labels)
+
+
+def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is. A fifth of the documents is held out from
+    learning, to measure accuracy on."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, docs, root))
+    return scored.select(
+        "doc_id",
+        language.held_out(F.col("doc_id"), 5, 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document with its group of near copies and its number of links."""
+    return ngram_join.similar_documents(_table(spark, root, "documents"))
