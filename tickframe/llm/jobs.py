@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import chat_views, language, nearest, ngram_join, packing, personal_data, token_codes, toxicity, url_filter
+from tickframe.llm import (
+    chat_views,
+    decontamination,
+    language,
+    nearest,
+    ngram_join,
+    packing,
+    personal_data,
+    token_codes,
+    toxicity,
+    url_filter,
+)
 from tickframe.llm.storage import new_folder
 from tickframe.llm.tokens import read_definition
 
@@ -106,3 +117,8 @@ def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document with its group of near copies and its number of links."""
     return ngram_join.similar_documents(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, one row for each item in them."""
+    return decontamination.contained_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
