@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -96,8 +97,8 @@ def _rewritten(m: re.Match) -> str:
 
 
 def disguised_spans(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Further identifiers that only the normalised text shows. Those that
-    touch an open one are left to it."""
+    """Further identifiers that only the normalised text shows, unless openly
+    written ones cover them."""
     clear = text if text.isascii() else text.translate(_PLAIN)
     rewrites = list(_DISGUISE.finditer(clear)) if _TRACES.search(clear) else []
     if clear == text and not rewrites:
@@ -121,16 +122,14 @@ def disguised_spans(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[
             return sources[k] + i - begins[k] + last
         return ends[k] if last else sources[k]
 
-    spans = ((origin(s, False), origin(e - 1, True), kind) for s, e, kind in plain_spans("".join(out)))
-    found, taken = [], [(s, e) for s, e, _ in plain]
-    starts = [s for s, _ in taken]
-    furthest = []
-    for _, e in taken:
-        furthest.append(max(e, furthest[-1]) if furthest else e)
-    for s, e, kind in spans:
-        k = bisect_right(starts, e - 1)
-        if not k or furthest[k - 1] <= s:
-            found.append((s, e, kind))
+    starts = [s for s, _, _ in plain]
+    reach = list(accumulate((e for _, e, _ in plain), max))
+    found = []
+    for first, after, kind in plain_spans("".join(out)):
+        start, end = origin(first, False), origin(after - 1, True)
+        k = bisect_right(starts, start)
+        if not k or reach[k - 1] < end:
+            found.append((start, end, kind))
     return found
 
 

@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -58,18 +59,17 @@ def swapped(text: str, terms: Sequence[str] = IDENTITY_TERMS) -> str | None:
     """The text with every identity term exchanged for another one, or None
     if it has none. The same text always gives the same copy."""
     place = {t: i for i, t in enumerate(terms)}
-    words = _WORD.findall(text.lower())
-    named = [w for w in words if w in place]
-    if not named:
+    if not any(w in place for w in _WORD.findall(text.lower())):
         return None
-    # Every second such text is compared with one that names no group.
-    step = 1 + len(words) % (len(terms) - 1)
+    # About every second such text is compared with one that names no group.
+    draw = crc32(text.encode("utf-8", "surrogatepass"))
+    step = 1 + (draw >> 1) % (len(terms) - 1)
 
     def other(m: re.Match) -> str:
         i = place.get(m[0].lower())
         if i is None:
             return m[0]
-        return terms[0] if i and len(words) % 2 else terms[(i + step) % len(terms)]
+        return terms[0] if i and draw % 2 else terms[(i + step) % len(terms)]
 
     return _WORD.sub(other, text)
 
@@ -87,7 +87,10 @@ def _train(rows: list[np.ndarray], copies: list[np.ndarray | None], truth: np.nd
     p_at, p_of = sparse([rows[i] for i in paired])
     c_at, c_of = sparse([copies[i] for i in paired])
     n, m = len(rows), max(1, len(paired))
-    scale = 1 / max(1.0, np.mean([len(r) for r in rows]))
+    # Steps as long as the steepest direction of the loss allows.
+    swaps = sum(len(np.setxor1d(rows[i], copies[i])) for i in paired) / m
+    scale = 1 / max(1.0, len(of) / n)
+    step = 1 / (0.25 / scale + FAIRNESS * swaps)
     # Both classes weigh the same, however rare toxic texts are.
     share = truth.mean()
     worth = np.where(truth == 1, 0.5 / share, 0.5 / (1 - share))
@@ -99,8 +102,8 @@ def _train(rows: list[np.ndarray], copies: list[np.ndarray | None], truth: np.nd
         slope = np.bincount(of, error[at], size) / n + SHRINKAGE * weights
         if paired:
             change = np.bincount(p_at, weights[p_of], m) - np.bincount(c_at, weights[c_of], m)
-            slope += FAIRNESS * scale / m * (np.bincount(p_of, change[p_at], size) - np.bincount(c_of, change[c_at], size))
-        past = 0.9 * past - 4 * scale * slope
+            slope += FAIRNESS / m * (np.bincount(p_of, change[p_at], size) - np.bincount(c_of, change[c_at], size))
+        past = 0.9 * past - step * slope
         past_bias = 0.9 * past_bias - 0.5 * scale * error.mean()
         weights, bias = weights + past, bias + past_bias
     return weights, bias
@@ -181,10 +184,10 @@ class _WordWeights(dict):
         return found
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` (text) with ``score``, the probability of being toxic from 0 to
-    1. A null or empty text is scored by the bias alone. A column of that name
-    is replaced."""
+def score(docs: DataFrame, model: Model, into: str = "score") -> DataFrame:
+    """``docs`` (text) with the probability of being toxic, from 0 to 1, in the
+    column ``into``. A null or empty text is scored by the bias alone. A column
+    of that name is replaced."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -199,4 +202,4 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 sums.append(bias + sum(sorted(map(weights.__getitem__, found))))
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float), -30, 30))))
 
-    return docs.withColumn("score", probability("text"))
+    return docs.withColumn(into, probability("text"))
