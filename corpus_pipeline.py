@@ -18,8 +18,8 @@ from tickframe.llm.tokens import read_definition
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are toxic more likely than not go."""
-    scored = toxicity.score(docs, toxicity_model(spark, docs, root))
-    return scored.where("score < 0.5").select(docs.columns)
+    scored = toxicity.score(docs, toxicity_model(spark, docs, root), into="toxic probability")
+    return scored.where(F.col("toxic probability") < 0.5).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
