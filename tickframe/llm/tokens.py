@@ -12,22 +12,32 @@ import os
 import numpy as np
 
 #: Words kept per Python worker; the store is emptied when it is full.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
 #: Longer words are encoded each time.
 LONGEST_KEPT = 64
 
 _WORKER: dict = {}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.asarray(ids, dtype="<u4").tobytes()
+
+
 class _WordIds(dict):
     """Word to its ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word.decode("utf-8"))
+        if word.isalpha():
+            # One word to the tokenizer, so its model can be asked directly.
+            ids = _packed([t.id for t in self.model.tokenize(word.decode("ascii"))])
+        elif word[-1:] in (b".", b",") and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self.encode(word.decode("utf-8"))
         if len(word) <= LONGEST_KEPT:
             if len(self) >= KEPT_WORDS:
                 self.clear()
@@ -35,8 +45,7 @@ class _WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.asarray(ids, dtype="<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def read_definition(path: str | None = None) -> str:
@@ -61,7 +70,8 @@ def _words(definition: str) -> _WordIds:
 def token_ids(text: str | None, definition: str) -> np.ndarray:
     """Ids of the whole text, equal to encoding it at once; none for null.
 
-    The definition must lower-case its input and split it at white space.
+    The definition must lower-case its input, split it at white space and
+    between letters or digits and signs, and keep words of letters whole.
     ASCII letters are lowered first so that spellings share an entry. A text
     that may spell out a special token is encoded in one piece.
     """
