@@ -18,6 +18,7 @@ CASES = {
     "quantile_bins": ["symbol", "row_no", "feature", "pred_date"],
     "stale_prediction_files": ["file_name"],
     "validate_models": ["model_id", "problem"],
+    "holdout_calibration": ["symbol", "decile"],
     "training_summary": ["symbol"],
     "last_known_dates": ["symbol"],
     "symbol_eligibility": ["symbol"],

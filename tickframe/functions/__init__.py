@@ -7,7 +7,9 @@ from tickframe.functions.values import (
     ratio_minus_one,
     safe_ratio,
     parse_day,
+    parse_number,
     predictions_symbol,
+    trimmed,
 )
 
 __all__ = [
@@ -17,5 +19,7 @@ __all__ = [
     "ratio_minus_one",
     "safe_ratio",
     "parse_day",
+    "parse_number",
     "predictions_symbol",
+    "trimmed",
 ]

@@ -33,10 +33,23 @@ def ratio_minus_one(num, den) -> Column:
     return finite(F.try_divide(_c(num), _c(den)) - F.lit(1.0))
 
 
+def trimmed(x) -> Column:
+    """Text without surrounding white space of any kind, tabs and no-break
+    spaces included."""
+    return F.regexp_replace(_c(x), r"(?U)\A[\s\u00a0]+|[\s\u00a0]+\z", "")
+
+
+def parse_number(text) -> Column:
+    """Text to a finite double, thousands separators allowed; NULL for
+    anything else, such as '12d' or 'inf'."""
+    t = F.regexp_replace(trimmed(text), ",", "")
+    return finite(F.when(t.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), t.try_cast("double")))
+
+
 def norm_symbol(x) -> Column:
-    """Symbol as stored in bars: surrounding spaces trimmed, upper-cased,
+    """Symbol as stored in bars: surrounding white space trimmed, upper-cased,
     NULL when nothing is left."""
-    s = F.upper(F.trim(_c(x)))
+    s = F.upper(trimmed(x))
     return F.when(s != F.lit(""), s)
 
 
@@ -72,7 +85,7 @@ def parse_day(text, formats=DAY_FORMATS) -> Column:
     The shape check keeps lenient parsing from accepting partial matches,
     and ``try_to_timestamp`` returns NULL for impossible days (2026-02-30).
     """
-    t = F.trim(_c(text))
+    t = trimmed(text)
     out = None
     for shape, pattern in formats:
         parsed = F.when(

@@ -59,7 +59,7 @@ def bar_quality_report(price_bars: DataFrame) -> DataFrame:
     for c in ("open", "high", "low", "close"):
         cond = fin[c].isNotNull() & (fin[c] <= 0)
         non_pos = cond if non_pos is None else non_pos | cond
-    row_key = F.struct("symbol", "bar_date", "open", "high", "low", "close", "volume", "adj_close")
+    row_key = F.struct("sym", "bar_date", "open", "high", "low", "close", "volume", "adj_close")
     n = F.count(F.lit(1))
 
     def count_if(cond):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickframe import FEATURES
 from tickframe.operators import dataset, quality, series
-from tickframe.sources import read_table, table_path
+from tickframe.sources import read_table, sinks, table_path
 
 BAR_READ_COLS = (
     "file_name",
@@ -216,9 +216,10 @@ def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.bar_quality_report(read_table(spark, root, "price_bars"))
 
 
-def invalid_bars(spark: SparkSession, root: str) -> DataFrame:
+def invalid_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rows failing price checks, with all reasons."""
-    return quality.invalid_bars(read_table(spark, root, "price_bars"))
+    result = quality.invalid_bars(read_table(spark, root, "price_bars"))
+    return sinks.published(result, "invalid-bars", out)
 
 
 def calendar_gaps(spark: SparkSession, root: str) -> DataFrame:

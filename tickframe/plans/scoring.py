@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickframe import FEATURES
 from tickframe.operators import metrics, series, trees
 from tickframe.plans import bars, stored
-from tickframe.sources import read_table
+from tickframe.sources import read_table, sinks
 from tickframe.sources import models as store
 
 
@@ -152,7 +152,7 @@ def holdout_layout(scored_test_rows: DataFrame, direction_features: DataFrame) -
     )
 
 
-def score_holdout_rows(spark: SparkSession, root: str) -> DataFrame:
+def score_holdout_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each symbol's held-out test rows scored with the current models, in
     the stored predictions layout."""
     tf = test_row_numbers(bars.training_frame_of(spark, root))
@@ -161,7 +161,8 @@ def score_holdout_rows(spark: SparkSession, root: str) -> DataFrame:
     features = stored.direction_models(spark, root).select(
         "symbol", F.col("features").alias("_model_features")
     )
-    return holdout_layout(scored, features).select(*PREDICTION_LAYOUT)
+    result = holdout_layout(scored, features).select(*PREDICTION_LAYOUT)
+    return sinks.published(result, "predictions", out, "symbols")
 
 
 def last_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH b AS (
 )
 SELECT sym AS symbol, count(*) AS rows,
   count(*) - count(DISTINCT bar_date) AS dup_date_rows,
-  count(*) - count(DISTINCT {'s': symbol, 'd': bar_date, 'o': open, 'h': high, 'l': low, 'c': close, 'v': volume, 'a': adj_close}) AS repeated_rows,
+  count(*) - count(DISTINCT {'s': sym, 'd': bar_date, 'o': open, 'h': high, 'l': low, 'c': close, 'v': volume, 'a': adj_close}) AS repeated_rows,
   count(*) FILTER (WHERE close IS NULL OR NOT isfinite(close)) AS missing_close,
   count(*) FILTER (WHERE volume IS NULL OR NOT isfinite(volume)) AS missing_volume,
   count(*) FILTER (WHERE volume = 0) AS zero_volume,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickframe.functions import norm_symbol
 from tickframe.operators import metrics, quantiles, validation
 from tickframe.plans import bars
-from tickframe.sources import read_table
+from tickframe.sources import read_table, sinks
 from tickframe.sources import models as store
 from tickframe.sources import predictions as preds
 
@@ -42,20 +42,26 @@ def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.holdout_metrics(scanned_predictions(spark, root))
 
 
+def holdout_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Whether stored probabilities of rising hold what they promise."""
+    return metrics.holdout_calibration(scanned_predictions(spark, root))
+
+
 def _ranking(latest: DataFrame, scores: DataFrame, with_direction: DataFrame) -> DataFrame:
     df = latest.join(with_direction, "symbol", "left_semi").join(scores, "symbol", "left")
     ranked = metrics.rank_by_score(df)
     return ranked.select("symbol", "rank", "p_up", "acc", "auc", "predicted_close")
 
 
-def rank_symbols(spark: SparkSession, root: str) -> DataFrame:
+def rank_symbols(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Symbols with a direction model ranked by their latest stored p_up,
     with held-out accuracy and AUC (stale prediction files are ignored)."""
     scanned = scanned_predictions(spark, root)
     latest = preds.latest_prediction(scanned).select("symbol", "p_up", "predicted_close")
     scores = metrics.holdout_metrics(scanned).select("symbol", "acc", "auc")
     with_direction = store.symbols_with_kind(read_table(spark, root, "fitted_models"), "direction")
-    return _ranking(latest, scores, with_direction)
+    result = _ranking(latest, scores, with_direction)
+    return sinks.published(result, "ranking", out, "report", ["rank"])
 
 
 def training_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions import file_stem, finite, parse_day
+from tickframe.functions import file_stem, parse_day, parse_number, trimmed
 
 # Bar columns as named in the files, and their column names here.
 CSV_COLUMNS = {
@@ -63,14 +63,14 @@ def _typed(df: DataFrame, header: list) -> DataFrame:
         else:
             cols[target] = F.col(f"`{name}`")
     name = _file_name()
-    stem = F.upper(F.trim(file_stem(name)))
-    symbol = F.upper(F.trim(cols["symbol"]))
+    stem = F.upper(trimmed(file_stem(name)))
+    symbol = F.upper(trimmed(cols["symbol"]))
     return df.select(
         name.alias("file_name"),
         F.when(symbol.isNotNull() & (symbol != ""), symbol).otherwise(stem).alias("symbol"),
         parse_day(cols["bar_date"]).alias("bar_date"),
         *[
-            finite(F.regexp_replace(F.trim(cols[c]), ",", "").try_cast("double")).alias(c)
+            parse_number(cols[c]).alias(c)
             for c in ("open", "high", "low", "close", "volume")
         ],
     )
