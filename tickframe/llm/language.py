@@ -101,7 +101,7 @@ def fit(docs: DataFrame, rows: int = FIT_ROWS, landmarks: int = LANDMARKS) -> Mo
     values, vectors = np.linalg.eigh((marked @ marked.T).astype(float))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
-    near = [unit(order[at : at + 512]) @ marked.T for at in range(0, len(order), 512)]
+    near = [unit(order[at : at + BATCH]) @ marked.T for at in range(0, len(order), BATCH)]
     features = np.concatenate(near).astype(float) @ root
     truth = np.where(found["lang"].to_numpy()[order][:, None] == np.array(languages), 1.0, -1.0)
     inner = features.T @ features + RIDGE * len(order) * np.eye(features.shape[1]) / len(languages)
