@@ -19,6 +19,7 @@ CASES = {
     "stale_prediction_files": ["file_name"],
     "validate_models": ["model_id", "problem"],
     "holdout_calibration": ["symbol", "decile"],
+    "ranking_backtest": ["pred_date"],
     "training_summary": ["symbol"],
     "last_known_dates": ["symbol"],
     "symbol_eligibility": ["symbol"],

@@ -52,7 +52,10 @@ class Ensemble:
             [FEATURE_INDEX.get(f, -1) if isinstance(f, str) else -1 for f in feat], dtype=np.int64
         )
         self.thr = pd.to_numeric(nodes["threshold"], errors="coerce").to_numpy(dtype=float)
+        if "cover" in nodes:
+            self.cover = pd.to_numeric(nodes["cover"], errors="coerce").to_numpy(dtype=float)
         dl = nodes["default_left"]
+        self.default_known = dl.notna().to_numpy()
         self.default_left = np.array([bool(x) if x is not None and not pd.isna(x) else False for x in dl])
         self.leaf_value = pd.to_numeric(nodes["leaf_value"], errors="coerce").to_numpy(dtype=float)
         has_feat = feat.notna().to_numpy()
@@ -64,11 +67,17 @@ class Ensemble:
         self.is_leaf = ~has_feat & ~np.isnan(self.leaf_value)
         self.roots = np.array([lookup.get((int(t), 0), -1) for t in self.trees], dtype=np.int64)
         counts = np.bincount(np.searchsorted(self.trees, tree), minlength=len(self.trees))
+        self.sizes = counts
         self.max_steps = int(counts.max()) if len(counts) else 0
 
-    def leaf_values(self, X: np.ndarray) -> np.ndarray:
+    def leaf_values(self, X: np.ndarray, held=None, strict: bool = False) -> np.ndarray:
         """(rows, trees) leaf values reached; NaN where a walk breaks
-        (missing root or child, malformed node, cycle)."""
+        (missing root or child, malformed node, cycle).
+
+        ``held`` (feature position, one value per tree) replaces that feature
+        in every row. With ``strict``, a missing value also breaks the walk at
+        a split that does not say where missing values go.
+        """
         n = X.shape[0]
         if len(self.trees) == 0:
             return np.zeros((n, 0))
@@ -81,8 +90,13 @@ class Ensemble:
                 break
             f = self.feat[safe]
             v = np.where(f >= 0, X[rows, np.where(f >= 0, f, 0)], np.nan)
-            go_left = np.where(np.isnan(v), self.default_left[safe], v <= self.thr[safe])
+            if held is not None:
+                v = np.where(f == held[0], held[1][None, :], v)
+            missing = np.isnan(v)
+            go_left = np.where(missing, self.default_left[safe], v <= self.thr[safe])
             nxt = np.where(go_left, self.left[safe], self.right[safe])
+            if strict:
+                nxt = np.where(missing & ~self.default_known[safe], -1, nxt)
             cur = np.where(split, nxt, cur)
         safe = np.where(cur >= 0, cur, 0)
         ok = (cur >= 0) & self.is_leaf[safe]
@@ -131,12 +145,18 @@ def score_frame(pdf: pd.DataFrame, models: dict) -> pd.DataFrame:
     return out
 
 
-def _salts(rows: DataFrame, max_group_rows: int) -> DataFrame:
-    counts = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.select(
-        "symbol",
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_group_rows))).cast("int").alias("_salts"),
+def meeting(rows: DataFrame, nodes: DataFrame, salt_cols, key: str = "symbol", max_group_rows: int = MAX_GROUP_ROWS):
+    """``rows`` and ``nodes`` with a common ``_salt``: the rows of one ``key``
+    are dealt over as many groups as their number needs, and its nodes are
+    copied to each of them."""
+    salts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).select(
+        key, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_group_rows))).cast("int").alias("_salts")
+    )
+    dealt = rows.join(salts, key).withColumn(
+        "_salt", F.pmod(F.xxhash64(*salt_cols), F.col("_salts")).cast("int")
     )
+    copied = nodes.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return dealt.drop("_salts"), copied.drop("_salts")
 
 
 def score_rows(
@@ -153,28 +173,20 @@ def score_rows(
     Rows of symbols without any model are dropped. ``salt_cols`` identify a
     row and spread a long series over several groups.
     """
-    salts = _salts(rows, max_group_rows)
-    r = rows.join(salts, "symbol").withColumn(
-        "_salt", F.pmod(F.xxhash64(*salt_cols), F.col("_salts")).cast("int")
-    ).drop("_salts")
-    m = (
-        nodes.select(
-            "symbol",
-            "kind",
-            "base_score",
-            "tree_id",
-            "node_id",
-            "feature",
-            "threshold",
-            "default_left",
-            "left_id",
-            "right_id",
-            "leaf_value",
-        )
-        .join(salts, "symbol")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        .drop("_salts")
+    model = nodes.select(
+        "symbol",
+        "kind",
+        "base_score",
+        "tree_id",
+        "node_id",
+        "feature",
+        "threshold",
+        "default_left",
+        "left_id",
+        "right_id",
+        "leaf_value",
     )
+    r, m = meeting(rows, model, salt_cols, max_group_rows=max_group_rows)
     out_schema = T.StructType(
         [f for f in r.schema.fields if f.name != "_salt"]
         + [

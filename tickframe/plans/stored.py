@@ -202,3 +202,8 @@ def quantile_bins(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 def approx_quantile_bins(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Quantile bins with sketch-based edges (one pass, bounded memory)."""
     return quantiles.quantile_bins(feature_values(spark, root), k, approx=True)
+
+
+def ranking_backtest(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Whether the symbols ranked highest rose more than all did."""
+    return metrics.ranking_backtest(scanned_predictions(spark, root), bars.dedupe_bars(spark, root), k)

@@ -20,6 +20,8 @@ TABLES = (
     "held_out_predictions",
     "date_queries",
     "explain_requests",
+    "restored_nodes",
+    "bar_files",
 )
 
 
