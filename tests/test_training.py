@@ -3,11 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe import FEATURES
 from tickframe.operators import training
 from tickframe.operators.booster import BoostParams, fit_trees
 from tickframe.operators.trees import Ensemble, sigmoid
+from tickframe.plans.training import fit_missing_models
+from tickframe.sources import sinks
 
 
 def _ensemble(trees, feats, base):
@@ -101,3 +104,67 @@ def test_grouped_training_emits_models(spark):
     assert set(got) == {("AAA", "direction"), ("AAA", "close"), ("BBB", "direction"), ("BBB", "close")}
     assert got[("AAA", "direction")].n_trees == 100 and len(got[("AAA", "direction")].trees) == 100
     assert got[("AAA", "close")].n_trees == 150
+
+
+def _training_rows(spark, closes):
+    """Made-up training rows: symbol -> its first close."""
+    X, y = _planted(40, 8)
+    rows = [
+        (symbol, i, list(FEATURES), *map(float, X[i]), int(y[i]), close + i, True)
+        for symbol, close in closes.items()
+        for i in range(40)
+    ]
+    fields = ", ".join(f"{f} double" for f in FEATURES)
+    return spark.createDataFrame(
+        rows, f"symbol string, seq long, kept array<string>, {fields}, target int, y_reg double, is_train boolean"
+    )
+
+
+def _fitted(monkeypatch):
+    """Records which symbols each call of the trainer gets."""
+    calls, train = [], training.train_models
+
+    def recorded(rows, *args, **kwargs):
+        calls.append({r.symbol for r in rows.select("symbol").distinct().collect()})
+        return train(rows, *args, **kwargs)
+
+    monkeypatch.setattr(training, "train_models", recorded)
+    return calls
+
+
+def test_a_stopped_run_goes_on_where_it_was(spark, tmp_path, monkeypatch):
+    rows = _training_rows(spark, {s: 10.0 for s in "ABCDEF"})
+    calls, write = _fitted(monkeypatch), sinks.write_by_symbol
+
+    def stops_at_second(df, path, **kwargs):
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        write(df, path, **kwargs)
+
+    monkeypatch.setattr(sinks, "write_by_symbol", stops_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        fit_missing_models(spark, rows, str(tmp_path / "models"))
+    finished = calls[0]
+    calls.clear()
+    monkeypatch.setattr(sinks, "write_by_symbol", write)
+    nodes = fit_missing_models(spark, rows, str(tmp_path / "models"))
+    assert set().union(*calls) == set("ABCDEF") - finished
+    assert {r.symbol for r in nodes.select("symbol").distinct().collect()} == set("ABCDEF")
+
+
+def test_only_changed_symbols_are_fitted_again(spark, tmp_path, monkeypatch):
+    calls, path = _fitted(monkeypatch), str(tmp_path / "models")
+    fit_missing_models(spark, _training_rows(spark, {"A": 10.0, "B": 10.0, "C": 10.0}), path)
+    calls.clear()
+    nodes = fit_missing_models(spark, _training_rows(spark, {"A": 10.0, "B": 20.0}), path)
+    assert calls == [{"B"}]
+    bases = nodes.where("kind = 'close'").select("symbol", "base_score").distinct().collect()
+    assert {r.symbol: r.base_score for r in bases} == {"A": pytest.approx(29.5), "B": pytest.approx(39.5)}
+
+
+def test_a_failing_symbol_leaves_the_others_their_models(spark, tmp_path):
+    rows = _training_rows(spark, {"A": 10.0, "B": 10.0})
+    # an unknown feature name makes the fit of B raise
+    broken = rows.withColumn("kept", F.when(F.col("symbol") == "B", F.array(F.lit("nothing"))).otherwise(F.col("kept")))
+    nodes = fit_missing_models(spark, broken, str(tmp_path / "models"))
+    assert {r.symbol for r in nodes.select("symbol").distinct().collect()} == {"A"}

@@ -3,7 +3,6 @@ checkpoint folder that lineage cuts and streaming state are written to."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -37,9 +36,10 @@ _LOCAL_FOLDERS = {}
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only when the session leaves it unset (local runs and tests) is a fresh
-    folder made under the system temporary directory, once per context, and
-    registered as the context's checkpoint folder.
+    A local session may leave it unset: a fresh folder is then made under the
+    system temporary directory, once per context, and registered as the
+    context's checkpoint folder. On a cluster the executors could not see such
+    a folder, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -47,13 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     key = id(sc)
     if key not in _LOCAL_FOLDERS:
         _LOCAL_FOLDERS[key] = tempfile.mkdtemp(prefix="tickframe-ckpt-")
         sc.setCheckpointDir(_LOCAL_FOLDERS[key])
     return _LOCAL_FOLDERS[key]
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path for an intermediate table inside the checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), name)

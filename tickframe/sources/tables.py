@@ -25,6 +25,13 @@ TABLES = (
 )
 
 
+# Bar files arrive from many writers over time; one schema reads them all.
+SCHEMAS = {
+    "price_bars": "file_name string, symbol string, bar_date date, open double, high double, low double, "
+    "close double, volume double, adj_close double, loaded_at timestamp_ntz",
+}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``."""
     return os.path.join(root, f"{name}.parquet")
@@ -32,4 +39,5 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The stored table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(root, name))
