@@ -6,14 +6,12 @@ returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import FEATURES
 from tickframe.operators import dataset, quality, series
-from tickframe.sources import read_table, sinks, table_path
+from tickframe.sources import read_table, sinks, table_stamp
 
 BAR_READ_COLS = (
     "file_name",
@@ -42,20 +40,11 @@ LONG_SERIES_ROWS = 2_000_000
 _LONGEST = {}
 
 
-def _input_stamp(root: str) -> tuple:
-    path = table_path(root, "price_bars")
-    try:
-        st = os.stat(path)
-        return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (path,)
-
-
 def series_chunking(spark: SparkSession, root: str, limit: int = LONG_SERIES_ROWS):
     """The chunk size to use for the stored bars: None when every symbol's
     series fits one task, else ``limit``. The check is one small grouped
     aggregate (rows per symbol, partially aggregated), done once per input."""
-    key = (id(spark), _input_stamp(root))
+    key = (id(spark), table_stamp(spark, root, "price_bars"))
     if key not in _LONGEST:
         _LONGEST[key] = (
             stored_bars(spark, root).groupBy("symbol").count().agg(F.max("count")).first()[0] or 0

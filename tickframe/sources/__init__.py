@@ -1,5 +1,5 @@
 """Sources and sinks: stored tables, uploads, predictions, the model store."""
 
-from tickframe.sources.tables import read_table, table_path, TABLES
+from tickframe.sources.tables import TABLES, read_table, table_path, table_stamp
 
-__all__ = ["read_table", "table_path", "TABLES"]
+__all__ = ["TABLES", "read_table", "table_path", "table_stamp"]

@@ -41,3 +41,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The stored table ``name`` under ``root``."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(root, name))
+
+
+def table_stamp(spark: SparkSession, root: str, name: str) -> tuple:
+    """Place, size and time of a table's files on any file system that Spark
+    reads; it changes when files are added or replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    whole, top = system.getContentSummary(path), system.getFileStatus(path)
+    return str(path), whole.getLength(), whole.getFileCount(), top.getModificationTime()
