@@ -65,7 +65,10 @@ def test_each_speaker_is_the_assistant_once(spark):
     ]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumn("part", F.lit("x"))
     views = {(r.conv_id, r.part, r.speaker): r for r in chat_views.speaker_views(table).collect()}
-    assert set(views) == {(1, 0, "ann"), (1, 0, "bob"), (1, 2, "bob"), (2, 0, "unknown")}
+    assert set(views) == {(1, 0, "ann"), (1, 0, "bob"), (1, 2, "ann"), (1, 2, "bob"), (2, 0, "unknown")}
+    # Ann is silent in the later part, which still begins with the system turn.
+    assert views[1, 2, "ann"].text == "<|system|>\nBe kind.<|end|>\n<|user name=bob|>\nLater<|end|>\n"
+    assert views[1, 2, "ann"].trained == []
     ann = views[1, 0, "ann"]
     assert ann.text == (
         "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi<|end|>\n<|user name=bob|>\nHello<|end|>\n<|assistant|>\n<|end|>\n"

@@ -18,12 +18,15 @@ UNNAMED = "unknown"
 
 def speaker_views(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text); one row per conversation,
-    part and speaker in it.
+    part and speaker in the conversation.
 
     ``text`` is the whole rendering and ``trained`` lists the character spans
     (start, end exclusive) of the speaker's own words with their end mark.
     ``messages`` holds the same turns as role, name, content and train.
 
+    Every speaker has a view of every part, also where they are silent, and
+    each part begins with the system turns of the parts before it.
+
     Turns are ordered by number, then role and text; those without a number
     come first, in part 0. A row delivered several times counts once. A null
     role speaks as ``unknown``, a null text says nothing. Rows without conv_id
@@ -35,14 +38,26 @@ def speaker_views(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         F.coalesce("role", F.lit(UNNAMED)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("content"),
     )
-    parts = (
+    rows = (
         turns.select("conv_id", "turn", "role", "text")
         .distinct()
-        .groupBy("conv_id", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(said)).alias("said"))
+        .select("conv_id", part.alias("part"), said.alias("said"))
+    )
+    system = F.col("said.speaker") == "system"
+    parts = rows.select(F.col("conv_id").alias("conv"), F.col("part").alias("into")).distinct()
+    same = F.col("conv_id").eqNullSafe(F.col("conv"))
+    into = F.col("into").alias("part")
+    speakers = rows.where(~system).select("conv_id", "said.speaker").distinct()
+    present = speakers.join(parts, same).select("conv_id", into, "speaker")
+    carried = rows.where(system).join(parts, same & (F.col("into") > F.col("part"))).select("conv_id", into, "said")
+    # Only names and system turns meet all parts; the texts stay in their own.
+    views = (
+        rows.unionByName(carried)
+        .unionByName(present, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("said")).alias("said"), F.collect_list("speaker").alias("speakers"))
+        .select("conv_id", "part", "said", F.explode("speakers").alias("speaker"))
     )
-    speakers = F.array_distinct(F.filter(F.col("said.speaker"), lambda s: s != "system"))
-    views = parts.withColumn("speaker", F.explode(speakers))
 
     def message(t):
         own = t["speaker"] == F.col("speaker")
