@@ -58,6 +58,20 @@ def test_url_rules_and_terms(spark):
     assert url_filter.judge_urls(pages.limit(0), rules, strict=(), soft=()).count() == 0
 
 
+def test_terms_count_in_all_their_forms(spark):
+    # Made up for the test: one soft term, or several.
+    cases = {
+        "http://free-bets.example/": (0, 2, "block"),
+        "http://cheaper-loans.example/": (0, 2, "block"),
+        "http://a.example/winning-lotteries": (0, 2, "block"),
+        "http://bet.example/betting/bets": (0, 1, "allow"),
+        "http://better.example/free-crackers": (0, 1, "allow"),
+        "http://casinos.example/": (1, 0, "block"),
+    }
+    pages = spark.createDataFrame([(u,) for u in cases], "url string")
+    assert {r.url: (r.strict_hits, r.soft_hits, r.verdict) for r in url_filter.judge_urls(pages).collect()} == cases
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     turns = [
         (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None),

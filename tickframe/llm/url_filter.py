@@ -8,6 +8,7 @@ different ones occur. A term counts only as a whole word of the address, so
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -17,14 +18,31 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Base forms; ``inflected`` adds the others. A form that is listed itself
+#: keeps its own weight.
 STRICT_TERMS = (
-    "porn", "porno", "xxx", "hentai", "milf", "camgirls", "viagra", "cialis", "pills", "warez", "keygen",
-    "phishing", "malware", "spam", "casino", "escorts",
+    "porn", "porno", "pornography", "pornstar", "xxx", "hentai", "milf", "camgirl", "sexcam", "gangbang",
+    "blowjob", "handjob", "cumshot", "creampie", "upskirt", "viagra", "cialis", "levitra", "kamagra", "pills", "warez",
+    "keygen", "phishing", "malware", "spam", "casino", "escorts",
 )
 SOFT_TERMS = (
-    "adult", "bet", "betting", "bonus", "cheap", "crack", "dating", "discount", "escort", "farm", "free", "jackpot",
-    "loan", "loans", "nude", "poker", "replica", "sex", "sexy", "slots", "torrent", "win", "winner",
+    # Adult
+    "adult", "bdsm", "busty", "dating", "erotic", "erotica", "escort", "fetish", "hookup", "horny",
+    "kinky", "naked", "naughty", "nude", "sex", "sexy", "stripper", "swinger", "voyeur", "webcam",
+    # Gambling
+    "baccarat", "bet", "bingo", "blackjack", "bookie", "bookmaker", "gamble", "jackpot", "lottery", "lotto", "poker",
+    "roulette", "slot", "sportsbook", "wager", "win",
+    # Medicines
+    "pharmacy", "pill", "slimming", "steroid", "tramadol", "valium", "xanax",
+    # Money
+    "cash", "debt", "forex", "loan", "payday", "payout",
+    # Bargains
+    "bargain", "bonus", "cheap", "coupon", "discount", "free", "freebie", "giveaway", "prize", "replica", "voucher",
+    # Stolen or harmful software, and pages made for search engines
+    "backlink", "cheat", "clickbait", "crack", "farm", "keylogger", "leaked", "nulled", "scam", "torrent", "trojan",
 )
+#: Inflected forms that are mostly other words.
+OTHER_WORDS = frozenset({"better", "betters", "cracker", "crackers", "farmer", "farmers"})
 #: Different soft terms that reject an address.
 SOFT_LIMIT = 2
 
@@ -55,6 +73,24 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def inflected(term: str) -> set[str]:
+    """The term with its plural and its forms in -ing, -er and -ed."""
+    if not term.isalpha():
+        return {term}
+    stem, plural = term, f"{term}s"
+    if term.endswith(("s", "x", "z", "ch", "sh")):
+        plural = f"{term}es"
+    elif term[-1] == "y" and term[-2:-1] not in tuple("aeiou"):
+        stem, plural = f"{term[:-1]}i", f"{term[:-1]}ies"
+    elif term[-1] == "e":
+        stem = term[:-1]
+    # A single vowel before the last consonant of a short word doubles it.
+    elif re.fullmatch(r"[^aeiou]*[aeiou][^aeiouwxy]", term):
+        stem = term + term[-1]
+    ing = f"{term}ing" if term[-1] == "y" or term.endswith("ee") else f"{stem}ing"
+    return {term, plural, ing, f"{stem}er", f"{stem}ers", f"{stem}ed"} - (OTHER_WORDS - {term})
+
+
 def _whole_word(text: str, start: int, end: int) -> bool:
     return not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
 
@@ -69,24 +105,27 @@ def judge_urls(
     """Add host, path, rule, strict_hits, soft_hits and verdict to ``pages``
     (url). Columns of ``pages`` with these names are replaced.
 
-    strict_hits and soft_hits count the different terms found. A null or empty
-    url has no hits and is allowed unless a rule fits.
+    strict_hits and soft_hits count the different terms found, in any of their
+    forms. A null or empty url has no hits and is allowed unless a rule fits.
     """
-    weights = {**{t.lower(): "soft" for t in soft}, **{t.lower(): "strict" for t in strict}}
+    listed = {**{t.lower(): "soft" for t in soft}, **{t.lower(): "strict" for t in strict}}
+    # Each form with the term it counts as; listed forms stand for themselves.
+    forms = {form: (term, weight) for term, weight in listed.items() for form in inflected(term)}
+    forms |= {term: (term, weight) for term, weight in listed.items()}
 
     @F.pandas_udf("struct<strict:int,soft:int>")
     def hits(urls: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         terms = ahocorasick.Automaton()
-        for term, weight in weights.items():
-            terms.add_word(term, (term, weight))
+        for form, term in forms.items():
+            terms.add_word(form, (form, term))
         terms.make_automaton()
         for batch in urls:
             counts = []
             for url in batch:
                 text = (url or "").lower()
                 found = {
-                    hit for end, hit in terms.iter(text) if _whole_word(text, end + 1 - len(hit[0]), end + 1)
-                } if weights else set()
+                    term for end, (form, term) in terms.iter(text) if _whole_word(text, end + 1 - len(form), end + 1)
+                } if forms else set()
                 n = sum(weight == "strict" for _, weight in found)
                 counts.append((n, len(found) - n))
             yield pd.DataFrame(counts, columns=["strict", "soft"], dtype="int32")
