@@ -17,8 +17,12 @@ from tickframe.llm.tokens import read_definition
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are toxic more likely than not go."""
-    scored = toxicity.score(docs, toxicity_model(spark, docs, root), into="toxic probability")
+    """Documents that are toxic more likely than not go. All stay if the labels
+    teach nothing, because then every document has the same score."""
+    model = toxicity_model(spark, docs, root)
+    if not model.weights:
+        return docs
+    scored = toxicity.score(docs, model, into="toxic probability")
     return scored.where(F.col("toxic probability") < 0.5).select(docs.columns)
 
 

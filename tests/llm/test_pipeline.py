@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -16,3 +18,10 @@ def test_stages_over_stored_tables(spark, odd):
         before = after
     name, pack = corpus_pipeline.STAGES[-1]
     assert pack(spark, docs, odd).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+@pytest.mark.parametrize("labels", [[], [(i, 1) for i in range(40)]])
+def test_labels_that_teach_nothing_drop_nothing(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(40)], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 40
