@@ -15,6 +15,8 @@ from tickframe.llm.jobs import toxicity_model
 from tickframe.llm.storage import stored
 from tickframe.llm.tokens import read_definition
 
+ROW = "row number"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are toxic more likely than not go. All stay if the labels
@@ -26,17 +28,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return scored.where(F.col("toxic probability") < 0.5).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, since ids can be missing or shared.
+    They are stored, so that every later read finds the same numbers."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near copies the document with the lowest id stays."""
-    placed = ngram_join.similar_documents(docs)
-    copies = placed.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies one row with the lowest id stays; rows
+    without an id come last."""
+    rows = _numbered(docs)
+    placed = ngram_join.similar_documents(_by_number(rows)).select(F.col("doc_id").alias(ROW), "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = placed.join(rows.select(ROW, "doc_id"), ROW).groupBy("class_id").agg(F.min(order)[ROW].alias(ROW))
+    return rows.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold a benchmark item go."""
-    leaks = decontamination.contained_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Rows that hold a benchmark item go."""
+    rows = _numbered(docs)
+    leaks = decontamination.contained_items(_by_number(rows), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
