@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,9 +98,11 @@ def test_languages_are_learned(spark):
     rows = [(i, " ".join(w.split()[i % 4 :] * 3), lang, 1) for i in range(60) for lang, w in words.items()]
     docs = spark.createDataFrame(rows + [(1, None, "xx", 1), (2, "aba", None, 1)], "doc_id long, text string, lang string, score int")
     model = language.fit(docs)
-    cases = [("BAB aba", "xx"), ("dcd, cdc!" * 50_000, "yy"), ("féé", "zz"), ("12 !", "und"), ("", "und"), (None, "und")]
+    cases = [("BAB aba", "xx"), ("dcd, cdc!" * 50_000, "yy"), ("féé", "zz"), ("12 !", "und"), ("😀 🚀🚀", "und"), ("", "und"), (None, "und")]
     got = language.predict(spark.createDataFrame(cases, "text string, want string"), model).collect()
     assert all(r.lang_pred == r.want and 0 <= r.score <= 1 for r in got)
+    # Gothic letters lie as high as emoji and are letters all the same.
+    assert language._presence("𐌰𐌱", np.zeros(language.BUCKETS))
     none = language.fit(docs.limit(0))
     assert {r.lang_pred for r in language.predict(docs, none).collect()} == {"und"}
 

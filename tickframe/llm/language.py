@@ -48,7 +48,12 @@ def _presence(text: str | None, row: np.ndarray) -> bool:
     letter. Characters other than letters count as ends of words."""
     points = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
     known = _letters()
-    points = np.where(points < len(known), known[points & 0xFFFF], points)
+    high = points >= len(known)
+    points = np.where(high, points, known[points & 0xFFFF])
+    if high.any():
+        # Few different ones occur in a text, so each is looked up once.
+        met, at = np.unique(points[high], return_inverse=True)
+        points[high] = np.array([c if chr(c).isalpha() else 32 for c in met.tolist()], dtype=np.uint32)[at]
     points = points[(points != 32) | (np.roll(points, 1) != 32)]
     if not (points != 32).any():
         return False
