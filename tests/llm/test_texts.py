@@ -21,6 +21,10 @@ PRIVATE = [
     # The second address stands there openly, behind an invisible character.
     ("ja​ne@example.com", ["ja​ne@example.com", "ne@example.com"]),
     ("look at polka dot dresses", []),
+    ("jane at mail dot it", ["jane at mail dot it"]),
+    ("ask jane at my-mail dot example dot nl today", ["jane at my-mail dot example dot nl"]),
+    ("jane at mail dot museum", ["jane at mail dot museum"]),
+    ("look at the dot in the middle, then at polka dot shoes", []),
     ("", []),
     (None, []),
     ("1" * 200_000 + " " + "a" * 200_000, []),
@@ -32,7 +36,7 @@ def test_personal_data_spans_point_into_the_source(spark):
     for row in personal_data.with_spans(docs).collect():
         assert [row.text[s.start : s.end] for s in row.spans] == PRIVATE[row.doc_id][1]
     hidden = {r.doc_id: r.text for r in personal_data.mask(docs).collect()}
-    assert hidden[0] == "mail [EMAIL], or c@d" and hidden[5] == "😀 [EMAIL]" and hidden[10] is None
+    assert hidden[0] == "mail [EMAIL], or c@d" and hidden[5] == "😀 [EMAIL]" and hidden[14] is None
 
 
 def test_emails_equal_a_plain_search():

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.top_level_domains import TOP_LEVEL_DOMAINS
+
 KINDS = ("email", "ip", "card", "phone")
 
 # The guards before and inside the patterns keep long runs of digits linear.
@@ -35,12 +37,17 @@ _PLAIN = str.maketrans(_LOOK_ALIKE, _LOOKS_LIKE) | {c + 0xFEE0: c for c in range
 
 _DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
-_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|de|fr|es|uk|eu|us"
+_ENDINGS = "|".join(TOP_LEVEL_DOMAINS)
+#: After these words "dot" is a thing ("at the dot in the middle"), unless an
+#: ending follows that is hardly a word.
+_BEFORE_A_DOT = "the|a|an|this|that|each|every|polka"
+_PLAIN_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|de|fr|es|uk|eu|us"
 _DISGUISE = re.compile(
     rf"""(?P<hidden>[​-‍⁠﻿­]+)
     |(?P<number>\b(?:plus[ -]+)?(?:{_DIGIT}[ ,-]+){{6,}}{_DIGIT}\b)
     |(?P<at>\s*[(\[{{<]\s*at\s*[)\]}}>]\s*
-        |\ +at\ +(?=[a-z0-9-]+(?:(?:\ +dot\ +|\.)[a-z0-9-]+)*(?:\ +dot\ +)(?:{_ENDINGS})\b))
+        |\ +at\ +(?!(?:{_BEFORE_A_DOT})\ +dot\ +(?!(?:{_PLAIN_ENDINGS})\b))
+            (?=[a-z0-9-]+(?:(?:\ +dot\ +|\.)[a-z0-9-]+)*(?:\ +dot\ +)(?:{_ENDINGS})\b))
     |(?P<dot>\s*[(\[{{<]\s*dot\s*[)\]}}>]\s*|\ +dot\ +)""",
     re.VERBOSE | re.IGNORECASE,
 )
