@@ -17,6 +17,7 @@ TEXTS = [
     (None, "no number"),
     (9, "word " * 9000 + "x" * 3000),
     (8, "One. Two! Three? " * 700),
+    (6, "J\u030can H\u0331. T\u0308x, W\u030aA Y\u030a"),
 ]
 
 

@@ -31,7 +31,9 @@ class _WordIds(dict):
         self.tokenizer, self.model = tokenizer, tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():
+        if word.isascii() and word != (low := word.lower()):
+            ids = self[low]
+        elif word.isalpha():
             # One word to the tokenizer, so its model can be asked directly.
             ids = _packed([t.id for t in self.model.tokenize(word.decode("ascii"))])
         elif word[-1:] in (b".", b",") and word[-2:-1].isalnum():
@@ -72,15 +74,17 @@ def token_ids(text: str | None, definition: str) -> np.ndarray:
 
     The definition must lower-case its input, split it at white space and
     between letters or digits and signs, and keep words of letters whole.
-    ASCII letters are lowered first so that spellings share an entry. A text
-    that may spell out a special token is encoded in one piece.
+    Words of ASCII alone are lowered first, so that spellings are encoded once.
+    Others go to the tokenizer as written, because a letter and its combining
+    mark may be one character in only one case. A text that may spell out a
+    special token is encoded in one piece.
     """
     if not text:
         return np.empty(0, dtype="<u4")
     words = _words(definition)
     if "<|" in text:
         return np.frombuffer(words.encode(text), dtype="<u4")
-    parts = text.encode("utf-8").lower().split()
+    parts = text.encode("utf-8").split()
     return np.frombuffer(b"".join(map(words.__getitem__, parts)), dtype="<u4")
 
 
