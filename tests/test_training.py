@@ -168,3 +168,13 @@ def test_a_failing_symbol_leaves_the_others_their_models(spark, tmp_path):
     broken = rows.withColumn("kept", F.when(F.col("symbol") == "B", F.array(F.lit("nothing"))).otherwise(F.col("kept")))
     nodes = fit_missing_models(spark, broken, str(tmp_path / "models"))
     assert {r.symbol for r in nodes.select("symbol").distinct().collect()} == {"A"}
+
+
+def test_running_out_of_memory_is_not_hidden(monkeypatch):
+    def too_large(*_):
+        raise MemoryError
+
+    monkeypatch.setattr(training, "fit_trees", too_large)
+    rows = pd.DataFrame({"symbol": ["A"], "seq": [1], "kept": [FEATURES[:1]], FEATURES[0]: [1.0], "target": [1], "y_reg": [1.0]})
+    with pytest.raises(MemoryError):
+        training.fit_symbol(rows)
