@@ -10,13 +10,16 @@ from tickframe.llm import (
     chat_views,
     decontamination,
     language,
+    language_model,
     nearest,
     ngram_join,
     packing,
     personal_data,
+    source_divergence,
     token_codes,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from tickframe.llm.storage import new_folder
 from tickframe.llm.tokens import read_definition
@@ -122,3 +125,29 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, one row for each item in them."""
     return decontamination.contained_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is by what follows what in the others. A fifth
+    of the documents is held out from learning, to measure the model on."""
+    held_out = language.held_out(F.col("doc_id"), 5, 1)
+    scored = language_model.score(_table(spark, root, "documents"), ~held_out)
+    return scored.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score"),
+    )
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How each source of documents differs from the others of its language."""
+    return source_divergence.divergence(_table(spark, root, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as 16 bytes, with what that loses by vector and by label."""
+    codes, books = vector_codes.compress(_table(spark, root, "embeddings"))
+    found = vector_codes.with_label_errors(codes)
+    return found.select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256")
+    )
