@@ -10,9 +10,9 @@ from tickframe.llm import decontamination, nearest, ngram_join
 from tickframe.llm.components import components
 
 
-def grams(text):
+def grams(text, size=5):
     words = re.findall(r"\w+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,15 @@ def test_ngram_join_odd_tables(spark):
     assert sorted(map(tuple, got), key=str) == [(2, 2, 0), (4, 4, 1), (4, 4, 1), (None, None, 0)]
 
 
+def test_ngram_join_of_repeated_ids(spark):
+    rng = random.Random(8)
+    one, other = ([f"w{rng.randrange(900)}" for _ in range(100)] for _ in range(2))
+    near = " ".join([*one[:99], "new"])
+    rows = [(4, " ".join(one)), (4, " ".join(one)), (9, near), (4, " ".join(other)), (7, " ".join(other)), (9, "alone")]
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(4, 4, 1), (4, 4, 2), (4, 4, 2), (7, 4, 1), (9, 4, 2), (9, 9, 0)]
+
+
 def test_posterior_is_pruned_incrementally():
     needed = [ngram_join.least_matches(n, 0.8) for n in range(16, 97, 16)]
     assert needed == sorted(needed) and 0 < needed[0] < 16 and needed[-1] < 0.8 * 96
@@ -75,12 +84,12 @@ def test_contained_items_equal_brute_force(spark, monkeypatch, sent_rows):
     rng = random.Random(9)
     # Made up for the test: items of several sizes, whole, cut and in pieces.
     items = [(i, " ".join(f"t{rng.randrange(500)}" for _ in range(n))) for i, n in enumerate((3, 8, 30, 90, 600))]
-    items += [(9, items[2][1]), (10, None), (11, "")]
+    items += [(9, items[2][1]), (10, None), (11, ""), (12, "is it HERE"), (13, "it?")]
     filler = " ".join(f"f{rng.randrange(5000)}" for _ in range(4000))
     docs = [(i, f"{filler} {t.upper()}. {filler}") for i, t in items[:5]]
     docs += [(20 + i, " ".join(t.split()[: int(0.9 * len(t.split()))])) for i, t in items[:5]]
     docs += [(30 + i, " ".join(t.split()[: len(t.split()) // 2])) for i, t in items[:5]]
-    docs += [(50, None), (51, ""), (None, items[2][1])]
+    docs += [(50, None), (51, ""), (None, items[2][1]), (52, "Is it here?"), (53, "Here, is it?"), (54, "it")]
     got = decontamination.contained_items(
         spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as item_id", "2 as grams"),
         spark.createDataFrame(items, "item_id long, text string"),
@@ -88,8 +97,8 @@ def test_contained_items_equal_brute_force(spark, monkeypatch, sent_rows):
     want = set()
     for i, text in docs:
         for j, item in items:
-            own = grams(item) if len((item or "").split()) >= 5 else set()
-            if i is not None and own and len(own & grams(text)) >= 0.8 * len(own):
+            own, size = grams(item), min(5, len((item or "").split()))
+            if i is not None and own and len(own & grams(text, size)) >= 0.8 * len(own):
                 want.add((i, j))
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want and len(want) >= 8
 

@@ -17,6 +17,7 @@ TEXTS = [
     (None, "no number"),
     (9, "word " * 9000 + "x" * 3000),
     (8, "One. Two! Three? " * 700),
+    (5, "So!!! menteíí, ÜIEACH. (né)... l'été's İ! x'sy ŉ, straße; ΟΔΟΣ! 3,5?! e\u0301. «oui», ²!"),
     (6, "J\u030can H\u0331. T\u0308x, W\u030aA Y\u030a"),
 ]
 
@@ -44,6 +45,11 @@ def test_word_by_word_equals_whole_text(definition, expected):
         assert token_ids(text, definition).tolist() == ids
 
 
+def test_frequent_words_survive_a_full_store(definition, expected, monkeypatch):
+    monkeypatch.setattr("tickframe.llm.tokens.KEPT_WORDS", 3)
+    test_word_by_word_equals_whole_text(definition, expected)
+
+
 def test_codes_are_addressable():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 5000, dtype=np.uint32) >> np.arange(5000) % 32
     codes = token_codes.Codes(token_codes.pack_codes(ids))

@@ -10,20 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Turns rendered together. Longer dialogues are cut into parts, so that no
-#: task has to hold one of any length.
-PART_TURNS = 256
 UNNAMED = "unknown"
 
 
-def speaker_views(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def speaker_views(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text); one row per conversation,
     part and speaker in the conversation.
 
     ``text`` is the whole rendering and ``trained`` lists the character spans
     (start, end exclusive) of the speaker's own words with their end mark.
-    ``messages`` holds the same turns as role, name, content and train.
+    ``messages`` holds the same turns as role, name, content and train. In
+    ``text`` a ``<|`` that someone said has a space inside.
 
+    A dialogue is one part, unless ``part_turns`` is given: then turn numbers are
+    cut into parts of that many, for dialogues too long to be held by a task.
     Every speaker has a view of every part, also where they are silent, and
     each part begins with the system turns of the parts before it.
 
@@ -32,7 +32,7 @@ def speaker_views(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     role speaks as ``unknown``, a null text says nothing. Rows without conv_id
     form one conversation. Other columns are ignored.
     """
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long")
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)) if part_turns else F.lit(0)
     said = F.struct(
         "turn",
         F.coalesce("role", F.lit(UNNAMED)).alias("speaker"),
@@ -41,7 +41,7 @@ def speaker_views(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     rows = (
         turns.select("conv_id", "turn", "role", "text")
         .distinct()
-        .select("conv_id", part.alias("part"), said.alias("said"))
+        .select("conv_id", part.cast("long").alias("part"), said.alias("said"))
     )
     system = F.col("said.speaker") == "system"
     parts = rows.select(F.col("conv_id").alias("conv"), F.col("part").alias("into")).distinct()
@@ -69,12 +69,16 @@ def speaker_views(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
             own.alias("train"),
         )
 
+    def plain(words):
+        """What speakers say or are called must not look like a mark."""
+        return F.replace(words, F.lit("<|"), F.lit("< |"))
+
     def head(m):
-        name = F.coalesce(F.concat(F.lit(" name="), m["name"]), F.lit(""))
+        name = F.coalesce(F.concat(F.lit(" name="), plain(m["name"])), F.lit(""))
         return F.concat(F.lit("<|"), m["role"], name, F.lit("|>\n"))
 
     def body(m):
-        return F.concat(m["content"], F.lit("<|end|>\n"))
+        return F.concat(plain(m["content"]), F.lit("<|end|>\n"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:long,end:long>>").alias("spans"))
 

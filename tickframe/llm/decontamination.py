@@ -29,18 +29,37 @@ MISSED = 1e-6
 SENT_ROWS = 200_000
 
 
-def ngrams(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``grams`` in place of ``text``: a hash for every ``WORDS``
-    neighbouring words, null for texts with fewer words.
+def _words(rows: DataFrame) -> DataFrame:
+    plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}_]+", " "))
+    words = F.transform(F.filter(F.split(plain, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return rows.withColumn("words", words)
+
+
+def _grams(size: int) -> Column:
+    """A hash for every ``size`` neighbouring words, none for shorter texts."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)))
+    grams = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(size)]))
+    return F.when(F.size("words") >= size, grams).otherwise(F.array().cast("array<bigint>"))
+
+
+def ngrams(rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """``rows`` with ``grams`` in place of ``text``: the n-grams of all ``sizes``.
 
     Nothing may filter on these columns before they are exploded or stored:
     the filter would move below them and compute them for every n-gram anew.
     """
-    plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}_]+", " "))
-    hashed = rows.withColumn("words", F.transform(F.split(plain, " "), lambda w: F.xxhash64(w)))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - WORDS, F.lit(0)))
-    grams = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WORDS)]))
-    return hashed.withColumn("grams", F.when(F.size("words") >= WORDS, grams)).drop("words", "text")
+    each = [_grams(size) for size in sizes]
+    return _words(rows).withColumn("grams", F.concat(*each) if len(each) > 1 else each[0]).drop("words", "text")
+
+
+def own_ngrams(items: DataFrame) -> DataFrame:
+    """``items`` with ``grams`` in place of ``text`` and their size in words.
+    An item of fewer than ``WORDS`` words is one n-gram of them all."""
+    n = F.size("words")
+    grams = _grams(WORDS)
+    for size in range(1, WORDS):
+        grams = F.when(n == size, _grams(size)).otherwise(grams)
+    return _words(items).withColumns({"grams": grams, "size": F.least(n, F.lit(WORDS))}).drop("words", "text")
 
 
 def least_hits(sampled: int, threshold: float) -> int:
@@ -70,19 +89,21 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, threshold: float = TH
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Containment
     is the share of the item's different n-grams that the document has, at
-    least ``threshold``. Rows with a null id or text, and texts of fewer than
-    five words, hold nothing and are nowhere found. Rows that share an id count
+    least ``threshold``. An item of fewer than five words is found where just
+    these stand together. Rows with a null id or text, and texts without a
+    word, hold nothing and are nowhere found. Rows that share an id count
     as one document or item in the search, and each row is then verified by
     itself; the best one counts.
     """
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     benchmark = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
-    items = stored(ngrams(benchmark), "items").where("grams is not null")
+    items = stored(own_ngrams(benchmark), "items").where("size > 0")
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect()) or [WORDS]
     items = items.withColumn("grams", F.array_distinct("grams"))
     samples = stored(_samples(items, threshold), "item-samples")
     few = samples.count() <= SENT_ROWS
     candidates = (
-        ngrams(docs)
+        ngrams(docs, sizes)
         .select("doc_id", F.explode_outer("grams").alias("gram"))
         .join(F.broadcast(samples) if few else samples, "gram")
         .groupBy("doc_id", "item_id")
@@ -92,10 +113,10 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, threshold: float = TH
     )
     candidates = stored(candidates, "candidates")
     suspects = docs.join(candidates.select("doc_id").distinct(), "doc_id")
-    held = ngrams(suspects).withColumnRenamed("grams", "doc_grams")
+    held = ngrams(suspects, sizes).withColumnRenamed("grams", "doc_grams")
     common = F.size(F.array_intersect("grams", "doc_grams"))
     return (
-        candidates.join(items, "item_id")
+        candidates.join(items.drop("size"), "item_id")
         .join(held, "doc_id")
         .select("doc_id", "item_id", (common / F.size("grams")).alias("containment"))
         .where(F.col("containment") >= threshold)

@@ -145,8 +145,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, n_pivots: int = PIV
                 }
             )
 
-    # Every block of queries meets every block of candidates.
-    pairs = candidates.crossJoin(queries.withColumnRenamed("dim", "q_dim")).where("dim = q_dim").drop("q_dim")
+    # Every block of queries meets every block of candidates. These are dealt
+    # out, and each share gets its own copy of the queries.
+    shares = 1 + vectors.count() // BLOCK
+    candidates = candidates.withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
+    queries = queries.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+    pairs = candidates.join(queries, ["dim", "share"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         pairs.mapInPandas(search, "query_id long, vec_id long, score long")

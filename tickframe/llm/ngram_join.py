@@ -78,6 +78,10 @@ def ngrams(text: str | None, words: int = WORDS) -> np.ndarray:
     return np.unique(total)
 
 
+def _digest(grams: np.ndarray) -> bytes:
+    return blake2b(grams.tobytes(), digest_size=16).digest()
+
+
 def minhashes(grams: np.ndarray) -> np.ndarray:
     """The lowest value of the n-grams under each hash function."""
     low = np.full(VALUES, np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -130,6 +134,8 @@ def similar_pairs(first, second, values, grams, band: int, threshold: float) ->
 def _compare(threshold: float):
     def compare(key, group):
         band, low, high = int(key[0]) >> BAND_SHIFT, key[1], key[2]
+        # Copies of a text under one doc_id have all been read.
+        group = group.drop_duplicates("id")
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
         values = np.stack([np.frombuffer(v, np.uint32) for v in group["minhash"]])
         grams = [np.frombuffer(g, np.uint64) for g in group["grams"]]
@@ -163,8 +169,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, words: int
     similarity of ``threshold`` or more, exact copies included. class_id is the
     lowest doc_id among all documents connected by such links, its own if there
     is none. Texts without a word are like nothing. Rows without a doc_id are
-    not compared and have no class. Texts that share a doc_id fall into one
-    class.
+    not compared and have no class. Different texts that share a doc_id are
+    compared like any others.
     """
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,7 +179,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, words: int
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
-                    "same": [blake2b(g.tobytes(), digest_size=16).digest() if len(g) else None for g in sets],
+                    "same": [_digest(g) if len(g) else None for g in sets],
                     "buckets": [_buckets(minhashes(g)) if len(g) else None for g in sets],
                 }
             )
@@ -183,11 +189,11 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, words: int
     worded = marked.where("same is not null")
     classes = stored(
         worded.groupBy("same").agg(
-            F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
-        ),
+            F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+        ).withColumn("id", F.xxhash64("same")),
         "classes",
     )
-    entries = classes.select("id", "copies", F.explode("buckets").alias("bucket"))
+    entries = classes.select("id", "same", "first", "copies", F.explode("buckets").alias("bucket"))
     members = [F.bit_xor(F.xxhash64("id", F.lit(seed))).alias(f"members_{seed}") for seed in (0, 1)]
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), *members).where("size > 1")
     chosen = shared.groupBy("size", "members_0", "members_1").agg(F.min("bucket").alias("bucket"))
@@ -195,23 +201,25 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, words: int
     block = F.pmod(F.xxhash64("id", F.lit(2)), n_blocks)
     cells = (
         entries.join(chosen.select("bucket", "size"), "bucket")
-        .select("id", "copies", "bucket", block.alias("block"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
+        .select("id", "same", "first", "copies", "bucket", block.alias("block"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("id", "copies")
+        .groupBy("id", "same", "first", "copies")
         .agg(F.collect_list(F.struct("bucket", "block", "low", "high")).alias("cells"))
     )
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [ngrams(text, words) for text in batch.pop("text")]
-            batch["minhash"] = [minhashes(g).tobytes() for g in sets]
-            batch["grams"] = [g.tobytes() for g in sets]
-            yield batch[batch["grams"].map(len) > 0]
+            batch["grams"] = [ngrams(text, words) for text in batch.pop("text")]
+            # Another text may have the same doc_id.
+            batch = batch[batch["grams"].map(_digest) == batch.pop("same")]
+            yield batch.assign(
+                minhash=[minhashes(g).tobytes() for g in batch["grams"]], grams=[g.tobytes() for g in batch["grams"]]
+            )
 
     cell = "array<struct<bucket:long,block:long,low:long,high:long>>"
     compared = (
-        named.join(cells, F.col("doc_id") == F.col("id"))
-        .select("id", "copies", "cells", "text")
+        named.join(cells, F.col("doc_id") == F.col("first"))
+        .select("id", "same", "copies", "cells", "text")
         .mapInPandas(contents, f"id long, copies long, cells {cell}, minhash binary, grams binary")
         .select("id", "copies", "minhash", "grams", F.inline("cells"))
         .groupBy("bucket", "low", "high")
@@ -220,13 +228,16 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, words: int
     compared = stored(compared, "links")
     groups = components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
+    linked = classes.select("id", "first").join(groups.withColumnRenamed("node", "id"), "id")
+    lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
     placed = (
         classes.drop("buckets")
         .join(links, "id", "left")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .join(lowest, "component", "left")
         .select(
             "same",
-            F.coalesce("component", "id").alias("class_id"),
+            F.coalesce("lowest", "first").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )

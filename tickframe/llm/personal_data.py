@@ -42,13 +42,15 @@ _ENDINGS = "|".join(TOP_LEVEL_DOMAINS)
 #: ending follows that is hardly a word.
 _BEFORE_A_DOT = "the|a|an|this|that|each|every|polka"
 _PLAIN_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|de|fr|es|uk|eu|us"
+# White space before a match belongs to it too. It is added afterwards, because a
+# search that begins with a run of spaces begins again at each of them.
 _DISGUISE = re.compile(
     rf"""(?P<hidden>[​-‍⁠﻿­]+)
     |(?P<number>\b(?:plus[ -]+)?(?:{_DIGIT}[ ,-]+){{6,}}{_DIGIT}\b)
-    |(?P<at>\s*[(\[{{<]\s*at\s*[)\]}}>]\s*
-        |\ +at\ +(?!(?:{_BEFORE_A_DOT})\ +dot\ +(?!(?:{_PLAIN_ENDINGS})\b))
-            (?=[a-z0-9-]+(?:(?:\ +dot\ +|\.)[a-z0-9-]+)*(?:\ +dot\ +)(?:{_ENDINGS})\b))
-    |(?P<dot>\s*[(\[{{<]\s*dot\s*[)\]}}>]\s*|\ +dot\ +)""",
+    |(?P<at>[(\[{{<]\s*at\s*[)\]}}>]\s*
+        |(?<=\ )at\ ++(?!(?:{_BEFORE_A_DOT})\ +dot\ +(?!(?:{_PLAIN_ENDINGS})\b))
+            (?=[a-z0-9-]+(?:(?:\ +dot\ +|\.)[a-z0-9-]+){{0,125}}(?:\ +dot\ +)(?:{_ENDINGS})\b))
+    |(?P<dot>[(\[{{<]\s*dot\s*[)\]}}>]\s*|(?<=\ )dot\ ++)""",
     re.VERBOSE | re.IGNORECASE,
 )
 #: A text without any of these has nothing for the expression above.
@@ -96,6 +98,18 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
     return [(s, e, KINDS[kind]) for s, kind, e in sorted(found)]
 
 
+def _rewrites(text: str) -> Iterator[tuple[int, int, str]]:
+    """Disguised pieces of ``text``: start, end and what they stand for."""
+    end = 0
+    for m in _DISGUISE.finditer(text):
+        start = m.start()
+        if m["at"] or m["dot"]:
+            while start > end and text[start - 1].isspace():
+                start -= 1
+        end = m.end()
+        yield start, end, _rewritten(m)
+
+
 def _rewritten(m: re.Match) -> str:
     if m["number"]:
         words = re.findall(r"[a-z]+", m["number"].lower())
@@ -107,13 +121,13 @@ def disguised_spans(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[
     """Further identifiers that only the normalised text shows, unless openly
     written ones cover them."""
     clear = text if text.isascii() else text.translate(_PLAIN)
-    rewrites = list(_DISGUISE.finditer(clear)) if _TRACES.search(clear) else []
+    rewrites = list(_rewrites(clear)) if _TRACES.search(clear) else []
     if clear == text and not rewrites:
         return []
     # Pieces of the normalised text: where they begin there and in the source,
     # and whether they are copies, whose characters map one to one.
     out, begins, sources, ends, at, size = [], [], [], [], 0, 0
-    for start, end, piece in [*((m.start(), m.end(), _rewritten(m)) for m in rewrites), (len(clear), len(clear), "")]:
+    for start, end, piece in [*rewrites, (len(clear), len(clear), "")]:
         for source, stop, part in ((at, start, clear[at:start]), (start, end, piece)):
             if part:
                 out.append(part)

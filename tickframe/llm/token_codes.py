@@ -131,8 +131,8 @@ def write_codes(docs: DataFrame, path: str, definition: str, end_id: int = 1) ->
 
     (
         docs.select("doc_id", "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange("doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
         .mapInPandas(segments, SEGMENTS)
         .write.parquet(path)
     )
