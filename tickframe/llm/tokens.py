@@ -11,10 +11,12 @@ import os
 
 import numpy as np
 
-#: Words kept per Python worker; the store is emptied when it is full.
-KEPT_WORDS = 800_000
+#: Words a Python worker gathers before it forgets those it has not met since
+#: the last time.
+KEPT_WORDS = 300_000
 #: Longer words are encoded each time.
 LONGEST_KEPT = 64
+_SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 _WORKER: dict = {}
 
@@ -23,29 +25,59 @@ def _packed(ids: list[int]) -> bytes:
     return np.asarray(ids, dtype="<u4").tobytes()
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself
+    if it is printable, else the next one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
+def _western(word: str) -> bool:
+    """Letters that are one character each in both cases, however written."""
+    return word.isalpha() and max(word) < "\u0250" and "\u0130" not in word
+
+
 class _WordIds(dict):
     """Word to its ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.older = tokenizer, tokenizer.model, {}
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isascii() and word != (low := word.lower()):
-            ids = self[low]
-        elif word.isalpha():
-            # One word to the tokenizer, so its model can be asked directly.
-            ids = _packed([t.id for t in self.model.tokenize(word.decode("ascii"))])
-        elif word[-1:] in (b".", b",") and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self.encode(word.decode("utf-8"))
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.look_up(word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= KEPT_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
+    def look_up(self, word: bytes) -> bytes:
+        ascii_only = word.isascii()
+        if ascii_only and word != (low := word.lower()):
+            return self[low]
+        if word.isalpha():
+            # One word to the tokenizer, so its model can be asked directly.
+            return self.ask(word.decode("ascii"))
+        stem = word.rstrip(_SIGNS)
+        text = stem.decode("utf-8")
+        # This letter alone ends in a mark when lowered, which would join the signs.
+        if len(stem) < len(word) and text[-1:].isalnum() and text[-1] != "\u0130":
+            return self[stem] + self[word[len(stem) :]]
+        if not ascii_only and stem == word and _western(text):
+            return self.ask(text.lower().encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS))
+        return self.encode(word.decode("utf-8"))
+
+    def ask(self, letters: str) -> bytes:
+        return _packed([t.id for t in self.model.tokenize(letters)])
+
     def encode(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
