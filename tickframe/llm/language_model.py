@@ -22,6 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from tickframe.llm.ngram_trie import Trie, decode_probability, encode_probabilit
 from tickframe.llm.storage import stored
 
 #: Tokens in a chunk, and in a section of the trie.
-CHUNK_TOKENS = 1 << 22
-SECTION_TOKENS = 1 << 22
+CHUNK_TOKENS = 1 << 20
+SECTION_TOKENS = 1 << 20
 #: Words with more than this share of all tokens have their followers divided.
 HEAVY_SHARE = 1 / 1024
 #: How many observations of a context its shorter context counts for.
@@ -72,7 +73,7 @@ def _chunks(docs: DataFrame, trained: Column) -> DataFrame:
                     "doc_ids": [doc_ids],
                     "trained": [learn],
                     "sizes": [sizes],
-                    "tokens": [np.concatenate(tokens).tobytes()],
+                    "tokens": [_packed(np.concatenate(tokens))],
                     "words": [np.fromiter(map(_hash, words), np.int64, len(words))],
                 }
             )
@@ -98,34 +99,66 @@ def _chunks(docs: DataFrame, trained: Column) -> DataFrame:
     return docs.select("doc_id", "text", learn).mapInPandas(encode, CHUNKS)
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """Small numbers compress well if their bytes of one order are together."""
+    return pa.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def _keys(contexts: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different contexts in order, and for each n-gram one number that
+    sorts by context and follower."""
+    table, place = np.unique(contexts, return_inverse=True)
+    return table, (place.astype(np.uint64) << np.uint64(32)) | followers
+
+
 class _Grams:
     """A chunk's different n-grams of one length, by context and follower."""
 
     def __init__(self, tokens, words, sizes, order: int, heavy: dict[int, tuple[int, int]]):
         hashes = words.view(np.uint64)
-        self.follower = (hashes[tokens] >> np.uint64(32)).astype(np.uint32)
-        place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        context = np.zeros(len(tokens), np.uint64)
-        for back in range(order - 1, 0, -1):
-            # Before a text's first word there are only ends.
-            before = np.where(place < back, 0, np.roll(tokens, back))
-            context = hashes[before] if order == 2 else _mixed(context + hashes[before])
+        follower = (hashes >> np.uint64(32)).astype(np.uint32)[tokens]
+        first = np.cumsum(sizes) - sizes
         if order == 2:
-            parts = np.array([heavy.get(w, (1, 0))[0] for w in words.tolist()] if heavy else [1] * len(words), np.uint32)
-            part = self.follower % parts[before]
-            context = np.where(part > 0, _mixed(context + part), context)
-        by = np.lexsort((self.follower, context))
-        context, follower = context[by], self.follower[by]
-        new_context = np.diff(context, prepend=~context[:1]) != 0
-        new = new_context | (np.diff(follower, prepend=~follower[:1]) != 0)
-        self.gram_of = np.empty(len(by), np.int64)
-        self.gram_of[by] = np.cumsum(new) - 1
-        self.first, self.by = np.flatnonzero(new), by
-        self.followers = follower[new]
-        self.contexts = context[new_context]
-        starts = np.cumsum(new)[new_context] - 1
-        self.sizes = np.diff(starts, append=len(self.followers))
-        self.context_of = np.repeat(np.arange(len(self.contexts)), self.sizes)
+            before = np.roll(tokens, 1)
+            before[first] = 0
+            table, keys = self.divided(hashes, before, follower, heavy)
+        else:
+            place = np.arange(len(tokens)) - np.repeat(first, sizes)
+            context = np.zeros(len(tokens), np.uint64)
+            for back in range(order - 1, 0, -1):
+                # Before a text's first word there are only ends.
+                context = _mixed(context + hashes[np.where(place < back, 0, np.roll(tokens, back))])
+            table, keys = _keys(context, follower)
+        self.by = np.argsort(keys)
+        keys = keys[self.by]
+        new = np.diff(keys, prepend=~keys[:1]) != 0
+        self.gram_of = np.empty(len(keys), np.int64)
+        self.gram_of[self.by] = np.cumsum(new) - 1
+        self.first, keys = np.flatnonzero(new), keys[new]
+        self.followers = keys.astype(np.uint32)
+        used, self.context_of, self.sizes = np.unique(keys >> np.uint64(32), return_inverse=True, return_counts=True)
+        self.contexts = table[used]
+
+    @staticmethod
+    def divided(hashes, before, follower, heavy) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_keys`` for single words as contexts, of which heavy ones are
+        several contexts, dealt out by follower."""
+        parts = np.ones(len(hashes), np.uint32)
+        for i in np.flatnonzero(np.isin(hashes.view(np.int64), list(heavy))):
+            parts[i] = heavy[int(hashes.view(np.int64)[i])][0]
+        starts = np.cumsum(parts, dtype=np.int64) - parts
+        part = np.arange(parts.sum()) - np.repeat(starts, parts)
+        whole = np.repeat(hashes, parts)
+        table = np.where(part > 0, _mixed(whole + part.astype(np.uint64)), whole)
+        by = np.argsort(table)
+        place = np.empty(len(by), np.uint64)
+        place[by] = np.arange(len(by), dtype=np.uint64)
+        return table[by], (place[starts[before] + follower % parts[before]] << np.uint64(32)) | follower
 
     def counts(self, trained: np.ndarray) -> np.ndarray:
         return np.add.reduceat(trained[self.by].astype(np.int64), self.first)
@@ -144,7 +177,8 @@ def _asked(chunks: DataFrame, order: int, sections: int, heavy: dict) -> DataFra
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                tokens, sizes = np.frombuffer(row.tokens, np.uint32), np.asarray(row.sizes)
+                sizes = np.asarray(row.sizes)
+                tokens = _unpacked(row.tokens, sizes.sum())
                 learn = np.repeat(np.asarray(row.trained, bool), sizes)
                 for level in range(2, order + 1):
                     grams = _Grams(tokens, np.asarray(row.words), sizes, level, heavy)
@@ -167,18 +201,18 @@ def build_trie(contexts, sizes, followers, counts, known: dict[int, int]) -> byt
     context = np.repeat(contexts, sizes)
     seen = counts > 0
     context, followers, counts = context[seen], followers[seen], counts[seen]
-    by = np.lexsort((followers, context))
-    context, followers = context[by], followers[by]
-    new_context = np.diff(context, prepend=~context[:1]) != 0
-    new = new_context | (np.diff(followers, prepend=~followers[:1]) != 0)
+    table, keys = _keys(context, followers)
+    by = np.argsort(keys)
+    keys = keys[by]
+    new = np.diff(keys, prepend=~keys[:1]) != 0
     sums = np.add.reduceat(counts[by].astype(np.int64), np.flatnonzero(new)) if len(by) else np.empty(0, np.int64)
-    pointers = np.append(np.cumsum(new)[new_context] - 1, len(sums))
-    contexts = context[new_context]
+    keys = keys[new]
+    pointers = np.searchsorted(keys >> np.uint64(32), np.arange(len(table) + 1, dtype=np.uint64))
     totals = np.add.reduceat(sums, pointers[:-1]) if len(sums) else sums
     if known:
-        totals = np.array([known.get(c, t) for c, t in zip(contexts.tolist(), totals.tolist())], np.int64)
+        totals = np.array([known.get(c, t) for c, t in zip(table.tolist(), totals.tolist())], np.int64)
     smoothed = sums / (np.repeat(totals, np.diff(pointers)) + PRIOR)
-    return Trie.pack(contexts, totals, pointers, followers[new], encode_probability(smoothed))
+    return Trie.pack(table, totals, pointers, keys.astype(np.uint32), encode_probability(smoothed))
 
 
 def _answer(known: dict[int, int]):
@@ -232,7 +266,7 @@ def score(docs: DataFrame, trained: Column, order: int = 2) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 learn = np.repeat(np.asarray(row.trained, bool), np.asarray(row.sizes))
-                counts = np.bincount(np.frombuffer(row.tokens, np.uint32)[learn], minlength=len(row.words))
+                counts = np.bincount(_unpacked(row.tokens, len(learn))[learn], minlength=len(row.words))
                 met = counts > 0
                 yield pd.DataFrame({"word": np.asarray(row.words)[met], "n": counts[met]})
 
@@ -254,7 +288,8 @@ def score(docs: DataFrame, trained: Column, order: int = 2) -> DataFrame:
 
     def combine(key, texts, answers):
         row = texts.iloc[0]
-        tokens, sizes = np.frombuffer(row["tokens"], np.uint32), np.asarray(row["sizes"])
+        sizes = np.asarray(row["sizes"])
+        tokens = _unpacked(row["tokens"], sizes.sum())
         hashes = np.asarray(row["words"])
         answers = answers.sort_values("section")
         for level in range(2, order + 1):
