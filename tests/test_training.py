@@ -1,5 +1,7 @@
 """Laws of the per-symbol booster and the grouped training pass."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,14 @@ from tickframe import FEATURES
 from tickframe.operators import training
 from tickframe.operators.booster import BoostParams, fit_trees
 from tickframe.operators.trees import Ensemble, sigmoid
-from tickframe.plans.training import fit_missing_models
+from tickframe.plans import bars, stored
+from tickframe.plans.training import (
+    SHARED_FEATURES,
+    fit_missing_models,
+    run_bootstrap,
+    score_unmodelled_symbols,
+    score_with_shared_model,
+)
 from tickframe.sources import sinks
 
 
@@ -132,26 +141,73 @@ def _fitted(monkeypatch):
     return calls
 
 
+def test_a_stopped_job_keeps_what_finished_tasks_wrote(spark, tmp_path):
+    path = str(tmp_path / "rows")
+
+    def work(batches):
+        for batch in batches:
+            if (batch["id"] == 5).any():
+                time.sleep(8)
+                raise MemoryError
+            yield batch
+
+    rows = spark.range(6).repartitionByRange(6, "id").mapInPandas(work, "id long")
+    with pytest.raises(Exception, match="MemoryError"):
+        sinks.append_as_finished(rows, path)
+    kept = {r.id for r in spark.read.schema("id long").parquet(path).collect()}
+    assert len(kept) >= 4 and 5 not in kept
+
+
 def test_a_stopped_run_goes_on_where_it_was(spark, tmp_path, monkeypatch):
-    rows = _training_rows(spark, {s: 10.0 for s in "ABCDEF"})
-    calls, write = _fitted(monkeypatch), sinks.write_by_symbol
-
-    def stops_at_second(df, path, **kwargs):
-        if len(calls) == 2:
-            raise KeyboardInterrupt
-        write(df, path, **kwargs)
-
-    monkeypatch.setattr(sinks, "write_by_symbol", stops_at_second)
-    with pytest.raises(KeyboardInterrupt):
-        fit_missing_models(spark, rows, str(tmp_path / "models"))
-    finished = calls[0]
+    calls, path = _fitted(monkeypatch), str(tmp_path / "models")
+    # Half of the models were kept before the stop.
+    fit_missing_models(spark, _training_rows(spark, {s: 10.0 for s in "ABC"}), path)
     calls.clear()
-    monkeypatch.setattr(sinks, "write_by_symbol", write)
-    nodes = fit_missing_models(spark, rows, str(tmp_path / "models"))
-    assert set().union(*calls) == set("ABCDEF") - finished
+    nodes = fit_missing_models(spark, _training_rows(spark, {s: 10.0 for s in "ABCDEF"}), path)
+    assert calls == [set("DEF")]
     assert {r.symbol for r in nodes.select("symbol").distinct().collect()} == set("ABCDEF")
 
 
+def test_symbols_that_left_the_bars_leave_the_ranking(spark, sf0001, tmp_path, monkeypatch):
+    whole = bars.training_frame_of(spark, sf0001)
+    few = [r.symbol for r in whole.where("not is_train").select("symbol").distinct().orderBy("symbol").limit(3).collect()]
+    for symbols in (few, few[1:]):
+        monkeypatch.setattr(bars, "training_frame_of", lambda *_, s=tuple(symbols): whole.where(F.col("symbol").isin(*s)))
+        ranking = run_bootstrap(spark, sf0001, str(tmp_path)).collect()
+        assert sorted(r.symbol for r in ranking) == symbols
+        assert sorted(r["rank"] for r in ranking) == list(range(1, len(symbols) + 1))
+
+
+def test_large_symbols_get_the_same_models(spark):
+    rows = _training_rows(spark, {"A": 10.0, "B": 20.0}).where("symbol = 'A' or seq < 20").withColumn("digest", F.lit(7))
+    small = {name: training.BoostParams(p.objective, 3) for name, (_, p) in training.LABELS.items()}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "LABELS", {k: (training.LABELS[k][0], small[k]) for k in small})
+        got = training.train_models(rows, limit=30).toPandas()
+    want = training.train_models(rows).toPandas()
+    assert list(got.columns) == list(want.columns) and set(got["digest"]) == {7}
+    for part in ("A", "B"):
+        one, other = (f[(f["symbol"] == part) & (f["tree_id"] < 1)].sort_values(["kind", "node_id"]) for f in (got, want))
+        assert len(one) and one["feature"].tolist() == other["feature"].tolist()
+        assert one["threshold"].to_numpy() == pytest.approx(other["threshold"].to_numpy(), nan_ok=True)
+
+
+def test_a_shared_model_finds_a_rule_for_new_symbols(spark, sf0001):
+    rng = np.random.default_rng(4)
+    x = rng.normal(0, 0.02, (3000, len(SHARED_FEATURES)))
+    made_up = pd.DataFrame(x, columns=SHARED_FEATURES).assign(target=(x[:, SHARED_FEATURES.index("ret5")] < 0).astype(int))
+    nodes = training.fit_shared(spark.createDataFrame(made_up), SHARED_FEATURES, 5000)
+    again = training.fit_shared(spark.createDataFrame(made_up[::-1]), SHARED_FEATURES, 5000)
+    assert nodes.exceptAll(again).count() == 0
+    new = [{"symbol": f"N{i}", **dict.fromkeys(FEATURES, 0.001), "ret5": (-1) ** i * 0.01} for i in range(6)]
+    scored = score_with_shared_model(spark.createDataFrame(pd.DataFrame(new)), nodes)
+    assert all((r.p_up > 0.5) == (r.ret5 < 0) for r in scored.collect())
+    found = score_unmodelled_symbols(spark, sf0001)
+    modelled = {r.symbol for r in stored.direction_models(spark, sf0001).collect()}
+    every = {r.symbol for r in bars.symbols_with_features(spark, sf0001).collect()}
+    assert {r.symbol for r in found.collect()} == every - modelled
+
+
 def test_only_changed_symbols_are_fitted_again(spark, tmp_path, monkeypatch):
     calls, path = _fitted(monkeypatch), str(tmp_path / "models")
     fit_missing_models(spark, _training_rows(spark, {"A": 10.0, "B": 10.0, "C": 10.0}), path)

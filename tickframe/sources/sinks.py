@@ -40,6 +40,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def append_as_finished(df: DataFrame, path: str) -> None:
+    """Add rows to a table, each task's as soon as it has finished. If the job
+    stops, what finished tasks wrote stays and can be read; nothing is written
+    twice when a task is tried again."""
+    df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
+
+
 def write_single_csv(df: DataFrame, path: str, order_by) -> None:
     """A small report (one row per symbol) as one CSV file with a header, in
     the given order. Only use for outputs bounded by the number of symbols."""
