@@ -14,6 +14,8 @@ FILES = [
     ("late.csv", "date,Close\n2026-03-04,1\n"),
     ("empty.csv", ""),
     ("none.csv", None),
+    ("header.csv", "Close,Volume\n"),
+    ("dated.csv", "Date,Close\n"),
 ]
 
 
@@ -27,7 +29,8 @@ def test_records_follow_their_header(spark):
     assert (got["x.csv", 1].symbol, got["x.csv", 1].adj_close) == ("QQ", 2.0)
     assert got["x.csv", 3].symbol is None
     reasons = {(r.file_name, r.row_no): r.reason for r in bar_folder.unreadable(records).collect()}
-    assert reasons == {("abc.csv", 3): "field_count", ("x.csv", 2): "bad_date", ("late.csv", 1): "no_date_column"}
+    assert reasons == {("abc.csv", 3): "field_count", ("x.csv", 2): "bad_date", ("late.csv", 1): "no_date_column",
+                       **{(f"{name}.csv", 0): "no_date_column" for name in ("empty", "none", "header")}}
 
 
 def test_every_stored_record_is_a_bar_or_rejected(spark, sf0001, tmp_path):

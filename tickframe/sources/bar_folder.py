@@ -47,12 +47,16 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 + tuple(record[i] if i is not None and i < len(record) else None for i in at)
                 for number, record in enumerate(records, 1)
             ]
+            if not rows and "Date" not in header:
+                # A file that holds nothing else is rejected as such.
+                rows = [(name, 0, 0, len(header), False, "Symbol" in header) + (None,) * len(at)]
             yield pd.DataFrame(rows, columns=list(RECORD_COLS))
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """Every data record of the files as text, with its date parsed and the
-    reason, if any, why it is not a bar."""
+    reason, if any, why it is not a bar. A file without a date column and
+    without records has one row numbered 0."""
     df = files.select("file_name", "content").mapInPandas(_records, RECORD_SCHEMA)
     df = df.withColumn("bar_date", parse_day("date"))
     reason = (
