@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tickframe.operators import large_booster, quantiles
+from tickframe import FEATURES
+from tickframe.operators import additive, explain, large_booster, quantiles
 from tickframe.operators.booster import BoostParams, bin_features, fit_trees
 from tickframe.operators.trees import Ensemble
 
@@ -60,3 +61,39 @@ def test_spread_quantiles_equal_percentile(spark):
             for p, q in zip(a[3:], b[3:]):
                 missing = p is None or q is None or (np.isscalar(q) and np.isnan(q))
                 assert missing and str(p) == str(q) or p == pytest.approx(q, rel=1e-12)
+
+
+@pytest.fixture(scope="module")
+def stored_rows(spark):
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame(rng.normal(size=(900, len(FEATURES))).round(2), columns=list(FEATURES))
+    pdf["target"] = (pdf["ret5"] * pdf["gap"] + rng.normal(size=900) * 0.2 > 0).astype(int)
+    pdf["symbol"] = np.repeat(["A", "B", "C"], [500, 390, 10])
+    # Made-up gaps: single missing values, and a feature that one symbol lacks.
+    pdf.loc[::50, "gap"] = None
+    pdf.loc[pdf["symbol"] == "C", "ret5"] = None
+    return spark.createDataFrame(pdf.astype({"gap": object, "ret5": object}).where(pdf.notna(), None), ", ".join(
+        [*(f"{f} double" for f in FEATURES), "target int", "symbol string"])).repartition(5)
+
+
+def test_statistics_of_long_histories(spark, stored_rows):
+    got, want = (explain.feature_stats(stored_rows, long).orderBy("symbol").collect() for long in (True, False))
+    assert [r["q4_ret5"] is None for r in want] == [False, False, True]
+    for one, other in zip(got, want, strict=True):
+        for name, value in other.asDict().items():
+            assert one[name] == (value if value is None or name == "symbol" else pytest.approx(value)), name
+
+
+def test_additive_terms_fitted_by_all_tasks(spark, stored_rows, monkeypatch):
+    monkeypatch.setattr(additive, "ROUNDS", {1: 4, 2: 3})
+    monkeypatch.setattr(additive, "FITTED_TOGETHER", 1)
+    models = [("A", ["ret5", "gap", "ma7"]), ("B", ["gap"]), ("C", ["ret5", "gap"])]
+    models = spark.createDataFrame(models, "symbol string, features array<string>")
+    patterns = additive.patterns(additive.binned_rows(stored_rows, models)).checkpoint()
+    keys = ["symbol", "term", "bin1", "bin2"]
+    # Symbols A and B exceed the limit, C does not.
+    got, want = (additive.fit_terms(patterns, limit).toPandas().sort_values(keys) for limit in (12, None))
+    assert len(want) == (3 * 17 + 3 * 17**2 + 1) + (17 + 1) + (2 * 17 + 17**2 + 1)
+    assert got[keys].astype(str).to_numpy().tolist() == want[keys].astype(str).to_numpy().tolist()
+    assert got["score"].to_numpy() == pytest.approx(want["score"].to_numpy(), abs=1e-12)
+    assert want["score"].abs().max() > 0.01

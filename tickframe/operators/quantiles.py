@@ -106,6 +106,16 @@ def _quantiles(values: DataFrame, qs, approx: bool, long: bool) -> DataFrame:
     )
 
 
+def wide_quantiles(rows: DataFrame, qs, prefix: str, long: bool = False) -> DataFrame:
+    """Per symbol: an array of exact quantiles of each feature, in a column
+    named for it after ``prefix``; NULL for a feature without values."""
+    if not long:
+        return rows.groupBy("symbol").agg(*[_quantile_agg(F.col(f), qs, False).alias(f"{prefix}_{f}") for f in FEATURES])
+    values = rows.select("symbol", *FEATURES).unpivot(["symbol"], list(FEATURES), "feature", "value")
+    own = [F.max(F.when(F.col("feature") == f, F.col("_q"))).alias(f"{prefix}_{f}") for f in FEATURES]
+    return spread_quantiles(values, qs).groupBy("symbol").agg(*own)
+
+
 def feature_quantiles(values: DataFrame, approx: bool = False, long: bool = False) -> DataFrame:
     """Per (symbol, feature): n non-null values and the 1st, 50th and 99th
     percentiles (NULL when n = 0). ``long`` is for histories too long for one

@@ -184,14 +184,14 @@ def feature_values(spark: SparkSession, root: str) -> DataFrame:
     return quantiles.model_feature_values(scanned_predictions(spark, root), direction_models(spark, root))
 
 
-def _long_histories(spark: SparkSession, root: str) -> bool:
+def long_histories(spark: SparkSession, root: str) -> bool:
     """Whether a symbol's stored rows could be too many for one buffer."""
     return read_table(spark, root, "held_out_predictions").count() > bars.LONG_SERIES_ROWS
 
 
 def feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact 1st, 50th and 99th feature percentiles per symbol."""
-    return quantiles.feature_quantiles(feature_values(spark, root), long=_long_histories(spark, root))
+    return quantiles.feature_quantiles(feature_values(spark, root), long=long_histories(spark, root))
 
 
 def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +201,7 @@ def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def quantile_bins(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Per-symbol quantile bins of every stored row's model features."""
-    return quantiles.quantile_bins(feature_values(spark, root), k, long=_long_histories(spark, root))
+    return quantiles.quantile_bins(feature_values(spark, root), k, long=long_histories(spark, root))
 
 
 def approx_quantile_bins(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
