@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickframe import FEATURES
-from tickframe.operators import training
+from tickframe.operators import booster, training
 from tickframe.operators.booster import BoostParams, fit_trees
 from tickframe.operators.trees import Ensemble, sigmoid
 from tickframe.plans import bars, stored
@@ -86,6 +86,20 @@ def test_regressor_stays_in_label_range_and_fits():
     assert mse[0] >= mse[1] >= mse[2]
 
 
+def test_leaves_that_stay_leaves_are_not_searched(monkeypatch):
+    searched = []
+
+    class Counted(booster._Search):
+        def __call__(self, hist, g, h):
+            searched.append(len(hist))
+            return super().__call__(hist, g, h)
+
+    monkeypatch.setattr(booster, "_Search", Counted)
+    X, y = _planted(50, 3)
+    _, trees = fit_trees(X, y, BoostParams("logloss", 4, num_leaves=2))
+    assert [len(t) for t in trees] == [3] * 4 and searched == [1] * 4
+
+
 def test_fit_ignores_row_order():
     X, y = _planted(120, 5)
     pdf = pd.DataFrame(X, columns=list(FEATURES))
