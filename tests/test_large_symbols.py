@@ -29,6 +29,13 @@ def test_cuts_equal_those_of_all_values(spark, made_up):
         assert got == pytest.approx(want, rel=1e-14)
 
 
+def test_bins_take_one_byte_each(made_up):
+    x, _ = made_up
+    bins, cuts = bin_features(x)
+    assert bins.nbytes == x.size
+    assert all((bins[:, j] == np.searchsorted(c, x[:, j])).all() for j, c in enumerate(cuts))
+
+
 @pytest.mark.parametrize("objective", ["squared", "logloss"])
 def test_trees_equal_those_of_one_task(spark, made_up, monkeypatch, objective):
     monkeypatch.setattr(large_booster, "STORED_TREES", 2)
