@@ -51,6 +51,13 @@ def test_trees_equal_those_of_one_task(spark, made_up, monkeypatch, objective):
             assert a == pytest.approx(b, rel=1e-6)
 
 
+def test_sums_of_large_whole_numbers_are_exact():
+    rng = np.random.default_rng(5)
+    cells, numbers = rng.integers(0, 7, 9000), rng.integers(-(2**47), 2**47, 9000)
+    want = [numbers[cells == c].sum() for c in range(8)]
+    assert large_booster._added(cells, numbers, 8).tolist() == want
+
+
 def test_constant_features_give_single_leaves(spark):
     x, y = np.ones((20, 3)), np.arange(20.0)
     base, trees = large_booster.fit_large(table(spark, x, y), ["a", "b", "c"], "y", BoostParams("squared", 2))
