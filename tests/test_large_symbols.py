@@ -9,6 +9,7 @@ from tickframe import FEATURES
 from tickframe.operators import additive, explain, large_booster, quantiles
 from tickframe.operators.booster import BoostParams, bin_features, fit_trees
 from tickframe.operators.trees import Ensemble
+from tickframe.plans import stored
 
 
 def table(spark, x, y):
@@ -111,3 +112,13 @@ def test_additive_terms_fitted_by_all_tasks(spark, stored_rows, monkeypatch):
     assert got[keys].astype(str).to_numpy().tolist() == want[keys].astype(str).to_numpy().tolist()
     assert got["score"].to_numpy() == pytest.approx(want["score"].to_numpy(), abs=1e-12)
     assert want["score"].abs().max() > 0.01
+
+
+def test_many_short_histories_are_not_long(spark, tmp_path, monkeypatch):
+    values = "p_up double, pred int, target int, predicted_close double, actual_close double"
+    schema = f"file_name string, row_no int, pred_date date, {', '.join(f'{f} double' for f in FEATURES)}, {values}"
+    rows = [(f"preds_{'abcde'[i % 5]}.csv", i, *[None] * (len(FEATURES) + 6)) for i in range(20)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "held_out_predictions.parquet"))
+    for limit, want in ((4, False), (3, True)):
+        monkeypatch.setattr(stored.bars, "LONG_SERIES_ROWS", limit)
+        assert stored.long_histories(spark, str(tmp_path)) is want
